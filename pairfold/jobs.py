@@ -174,3 +174,144 @@ def test_row_leakage(spark, root):
 
 def fold_label_profile(spark, root):
     return leakage.fold_label_profile(split_table(spark, root))
+
+
+# ---- raw profiles ---------------------------------------------------------
+
+def missing_summary(spark, root):
+    from pairfold.operators.profile import missing_summary as ms
+    return ms(_raw(spark, root))
+
+
+def raw_shape(spark, root):
+    from pairfold.operators.profile import raw_shape as rs
+    return rs(_raw(spark, root))
+
+
+def approx_entity_counts(spark, root):
+    from pairfold.operators.profile import approx_distinct_counts
+    return approx_distinct_counts(_raw(spark, root), "dataset", {
+        "approx_drug_texts": "drug", "approx_drug_ids": "drug_id", "approx_targets": "target"})
+
+
+def approx_label_quantiles(spark, root):
+    from pairfold.operators.profile import approx_quantiles
+    return approx_quantiles(_raw(spark, root), "dataset", "y")
+
+
+# ---- ingestion of landed files --------------------------------------------
+
+def _landing(spark, root):
+    return read_table(spark, root, "landing_lines"), read_table(spark, root, "dataset_registry")
+
+
+def header_mapping(spark, root):
+    from pairfold.sources.landing import header_mapping as hm
+    return hm(read_table(spark, root, "landing_lines"))
+
+
+def ingest_landing_files(spark, root):
+    from pairfold.sources import landing
+    lines, registry = _landing(spark, root)
+    base = run_dir(spark, "ingest")
+    failed = landing.ingest(lines, registry, f"{base}/raw", f"{base}/quarantine")
+    if failed:
+        log.error("ingestion failed for: %s", ", ".join(failed))
+    return spark.read.parquet(f"{base}/raw").select(*landing.RAW_COLUMNS)
+
+
+def quarantine_bad_lines(spark, root):
+    from pairfold.sources.landing import quarantine
+    return quarantine(*_landing(spark, root))
+
+
+def ingest_status(spark, root):
+    from pairfold.sources.landing import ingest_status as st
+    return st(*_landing(spark, root))
+
+
+# ---- metrics over scored test rows ----------------------------------------
+
+def _scored(spark, root):
+    return read_table(spark, root, "scored_rows")
+
+
+def mse(spark, root):
+    from pairfold.operators.metrics import mse as m
+    return m(_scored(spark, root))
+
+
+def pearson_r(spark, root):
+    from pairfold.operators.metrics import pearson_r as p
+    return p(_scored(spark, root))
+
+
+def concordance_index(spark, root):
+    from pairfold.operators import concordance as C
+    return C.concordance_index(_scored(spark, root), ["dataset", "strategy", "model"]).drop("n")
+
+
+def ci_pair_counts(spark, root):
+    from pairfold.operators import concordance as C
+    return C.pair_counts(_scored(spark, root), ["dataset", "strategy", "model"])
+
+
+def metric_vector(spark, root):
+    from pairfold.operators.metrics import metric_vector as mv
+    return mv(_scored(spark, root))
+
+
+def approx_concordance_index(spark, root):
+    from pairfold.operators import concordance as C
+    return C.approx_concordance_index(_scored(spark, root), ["dataset", "strategy", "model"])
+
+
+def seeded_sample(spark, root):
+    from pairfold.operators.seeded import seeded_top_k
+    return seeded_top_k(_scored(spark, root), ["dataset", "strategy"], ["score_id"], 500).select(
+        "score_id", "dataset", "strategy", "model", "y", "prediction")
+
+
+def early_stopping(spark, root):
+    from pairfold.operators.early_stop import best_rounds
+    return best_rounds(read_table(spark, root, "error_curves"), ["run_id"], 50, carry=["dataset", "strategy"])
+
+
+# ---- reports --------------------------------------------------------------
+
+def results_report(spark, root):
+    from pairfold.plans import report
+    out = report.results_report(_scored(spark, root))
+    report.write_report(out, run_dir(spark, "results_report"))
+    return out
+
+
+def _results_log(spark, root):
+    return read_table(spark, root, "results_log")
+
+
+def metric_chart_data(spark, root):
+    from pairfold.plans.report import metric_chart_data as mcd
+    return mcd(_results_log(spark, root))
+
+
+def metric_bars_by_dataset(spark, root):
+    from pairfold.plans.report import metric_bars_by_dataset as mb
+    return mb(_results_log(spark, root))
+
+
+def cold_start_gap(spark, root):
+    from pairfold.plans.report import cold_start_gap as csg
+    return csg(_results_log(spark, root))
+
+
+# ---- attributions ---------------------------------------------------------
+
+def attribution_summary(spark, root):
+    from pairfold.operators.attribution import top_features
+    return top_features(read_table(spark, root, "attributions"), ["explain_id"], 20)
+
+
+def attribution_blocks(spark, root):
+    from pairfold.operators.attribution import attribution_blocks as ab
+    return ab(read_table(spark, root, "attributions"))
