@@ -315,3 +315,123 @@ def attribution_summary(spark, root):
 def attribution_blocks(spark, root):
     from pairfold.operators.attribution import attribution_blocks as ab
     return ab(read_table(spark, root, "attributions"))
+
+
+# ---- features -------------------------------------------------------------
+
+def composition(spark, root):
+    from pairfold.plans.features import composition as comp
+    return comp(_raw(spark, root))
+
+
+def substructure_ngrams(spark, root):
+    from pairfold.plans.features import substructure_ngrams as sn
+    return sn(_cmap(spark, root))
+
+
+def fingerprint(spark, root):
+    from pairfold.plans.features import fingerprint as fp
+    return fp(_cmap(spark, root))
+
+
+def pair_features(spark, root):
+    from pairfold.plans.features import pair_features as pf
+    return pf(standardized_pairs(spark, root))
+
+
+# ---- models ---------------------------------------------------------------
+
+_EXPERIMENTS: dict = {}
+
+
+def experiment_run(spark, root, params=None):
+    """Fit all models once per session and input folder; later model queries reuse the stored run."""
+    from pairfold.plans import experiments as E
+    params = params or E.ModelParams()
+    key = (spark.sparkContext.applicationId, root, params)
+    if key not in _EXPERIMENTS:
+        splits = split_table(spark, root)
+        _EXPERIMENTS[key] = E.run(spark, splits, run_dir(spark, "experiments"), params)
+    return _EXPERIMENTS[key]
+
+
+def _test_pairs(spark, er, dataset=None, strategy=None):
+    f = spark.read.parquet(er.features_path).where((F.col("fold") == "test") & F.col("label").isNotNull())
+    if dataset is not None:
+        f = f.where((F.col("dataset") == dataset) & (F.col("strategy") == strategy))
+    return f
+
+
+def run_experiments(spark, root):
+    from pairfold.plans import experiments as E
+    er = experiment_run(spark, root)
+    results = E.results_table(spark, er)
+    E.write_results(results, f"{er.base}/results")
+    return results
+
+
+def gbt_fit(spark, root):
+    er = experiment_run(spark, root)
+    return spark.read.parquet(er.curves_path)
+
+
+def _scored_model(spark, root, model):
+    er = experiment_run(spark, root)
+    return (spark.read.parquet(er.scored_path).where(F.col("model") == model)
+            .select("dataset", "strategy", "drug_smiles", "target_sequence", "y", "prediction"))
+
+
+def predict_test_fold(spark, root):
+    return _scored_model(spark, root, "xgboost")
+
+
+def rf_fit(spark, root):
+    return _scored_model(spark, root, "random_forest")
+
+
+def model_roundtrip(spark, root):
+    from pairfold.plans import experiments as E
+    er = experiment_run(spark, root)
+    scored = spark.read.parquet(er.scored_path)
+    parts = []
+    for (ds, st, name), path in sorted(er.model_paths.items()):
+        reloaded = E.load_model(path, name)
+        again = reloaded.transform(_test_pairs(spark, er, ds, st)).select(
+            "dataset", "strategy", "drug_smiles", "target_sequence", F.col("prediction").alias("_again"))
+        first = scored.where((F.col("dataset") == ds) & (F.col("strategy") == st) & (F.col("model") == name))
+        parts.append(first.join(again, ["dataset", "strategy", "drug_smiles", "target_sequence"])
+                     .groupBy("dataset", "strategy", "model").agg(
+                         F.count(F.lit(1)).alias("rows"),
+                         F.max(F.abs(F.col("prediction") - F.col("_again"))).alias("max_abs_diff")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+_ATTRIBUTIONS: dict = {}
+
+
+def _attributions(spark, root):
+    from pairfold.plans import experiments as E
+    from pairfold.plans import explain as X
+    er = experiment_run(spark, root)
+    if er.base not in _ATTRIBUTIONS:
+        path = f"{er.base}/attributions"
+        cells = sorted(k for k in er.model_paths if k[2] == "xgboost")
+        for i, (ds, st, name) in enumerate(cells):
+            model = E.load_model(er.model_paths[(ds, st, name)], name)
+            attr = X.attribution_rows(model, _test_pairs(spark, er, ds, st))
+            attr.write.mode("overwrite" if i == 0 else "append").parquet(path)
+        _ATTRIBUTIONS[er.base] = path
+    return spark.read.parquet(_ATTRIBUTIONS[er.base])
+
+
+def permutation_importance(spark, root):
+    from pairfold.plans.explain import permutation_importance as pi
+    return pi(_attributions(spark, root))
+
+
+def explain_model(spark, root):
+    from pairfold.plans.explain import explain_ranking
+    return explain_ranking(_attributions(spark, root))
