@@ -435,3 +435,25 @@ def permutation_importance(spark, root):
 def explain_model(spark, root):
     from pairfold.plans.explain import explain_ranking
     return explain_ranking(_attributions(spark, root))
+
+
+# ---- streaming ------------------------------------------------------------
+
+def standardize_stream(spark, root):
+    from pairfold.streaming import standardize_stream as SS
+    from pairfold.streaming.common import raw_stream
+    base = run_dir(spark, "standardize_stream")
+    raw = raw_stream(spark, root, _raw(spark, root).schema, "affinity_raw.parquet")
+    SS.start(spark, raw, _cmap(spark, root), base).awaitTermination()
+    return SS.current_table(spark, base)
+
+
+def fold_assignment_stream(spark, root):
+    from pairfold.streaming import fold_stream as FS
+    from pairfold.streaming.common import raw_stream
+    groups = ST.group_keys(_cmap(spark, root))
+    folds = materialize(spark, FS.entity_folds(_splits_with_groups(spark, root)), "entity_folds")
+    base = run_dir(spark, "fold_assignment_stream")
+    raw = raw_stream(spark, root, _raw(spark, root).schema, "affinity_raw.parquet")
+    FS.start(spark, raw, _cmap(spark, root), groups, folds, base).awaitTermination()
+    return spark.read.parquet(f"{base}/output").select(*FS.OUTPUT_COLUMNS)
