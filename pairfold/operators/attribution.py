@@ -28,3 +28,26 @@ def attribution_blocks(attr: DataFrame) -> DataFrame:
     total = F.sum("sum_abs").over(Window.partitionBy("explain_id"))
     return blocks.withColumn("share", F.try_divide(F.col("sum_abs"), F.nullif(total, F.lit(0.0)))).select(
         "explain_id", "block", "features", "rows", "sum_abs", "share")
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------
+
+ATTRIBUTION_SUMMARY_SQL = """
+SELECT explain_id, CAST(rank AS INTEGER) AS rank, feature, mean_abs_value FROM (
+  SELECT explain_id, feature, avg(abs(value)) AS mean_abs_value,
+         row_number() OVER (PARTITION BY explain_id ORDER BY avg(abs(value)) DESC, feature) AS rank
+  FROM attributions GROUP BY explain_id, feature
+) WHERE rank <= 20
+"""
+
+ATTRIBUTION_BLOCKS_SQL = """
+WITH b AS (
+  SELECT explain_id, CASE WHEN starts_with(feature, 'morgan_b') THEN 'morgan'
+                          WHEN starts_with(feature, 'aac_') THEN 'aac' ELSE 'other' END AS block,
+         count(DISTINCT feature) AS features, count(DISTINCT row_id) AS rows, sum(abs(value)) AS sum_abs
+  FROM attributions GROUP BY 1, 2
+)
+SELECT explain_id, block, features, rows, sum_abs,
+       sum_abs / nullif(sum(sum_abs) OVER (PARTITION BY explain_id), 0) AS share
+FROM b
+"""

@@ -51,3 +51,31 @@ def best_rounds(curves: DataFrame, key: list[str] | None = None, patience: int =
                      F.col("_s.iteration") + patience)
     return out.select(*key, *carry, "rounds", best["iteration"].cast("int").alias("best_iteration"),
                       best["val_error"].alias("best_val_error"), stop_it.cast("int").alias("stop_iteration"))
+
+
+# Reference SQL (DuckDB) of the patience-50 rule over error_curves, used by the tests.
+EARLY_STOPPING_SQL = """
+WITH pts AS (
+  SELECT run_id, iteration, min(val_error) AS e, min(dataset) AS dataset, min(strategy) AS strategy
+  FROM error_curves GROUP BY run_id, iteration
+),
+marked AS (
+  SELECT *, e < coalesce(min(e) OVER (PARTITION BY run_id ORDER BY iteration
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'inf'::DOUBLE) AS improves
+  FROM pts
+),
+runs AS (SELECT run_id, min(dataset) AS dataset, min(strategy) AS strategy, count(*) AS rounds,
+                max(iteration) AS last_it FROM pts GROUP BY run_id),
+imp AS (
+  SELECT m.run_id, m.iteration, m.e, lead(m.iteration) OVER (PARTITION BY m.run_id ORDER BY m.iteration) AS nxt
+  FROM marked m WHERE improves
+),
+stops AS (
+  SELECT i.run_id, min(i.iteration) AS best FROM imp i JOIN runs r USING (run_id)
+  WHERE coalesce(i.nxt, r.last_it + 51) - i.iteration > 50 GROUP BY i.run_id
+)
+SELECT r.run_id, r.dataset, r.strategy, CAST(r.rounds AS INTEGER) AS rounds,
+       CAST(s.best AS INTEGER) AS best_iteration, i.e AS best_val_error,
+       CAST(CASE WHEN s.best + 50 <= r.last_it THEN s.best + 50 END AS INTEGER) AS stop_iteration
+FROM runs r JOIN stops s USING (run_id) JOIN imp i ON i.run_id = s.run_id AND i.iteration = s.best
+"""

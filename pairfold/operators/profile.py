@@ -48,3 +48,19 @@ def approx_quantiles(df: DataFrame, by: str, col: str, probs=(0.25, 0.5, 0.75),
                              F.percentile_approx(v, list(probs), accuracy).alias("_q"))
     names = [f"q{int(round(p * 100))}" for p in probs]
     return agg.where(F.col("n") > 0).select(by, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------
+
+MISSING_SUMMARY_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT dataset, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL{' OR isnan(y)' if c == 'y' else ''}) AS missing "
+    f"FROM affinity_raw GROUP BY dataset"
+    for c in ["dataset", "drug_id", "drug", "target_id", "target", "y", "assay_note", "source_file",
+              "measured_on", "loaded_at"]) + ") WHERE missing > 0"
+
+RAW_SHAPE_SQL = """
+SELECT r.dataset, r.rows, 10 AS columns, d.distinct_rows
+FROM (SELECT dataset, count(*) AS rows FROM affinity_raw GROUP BY dataset) r
+JOIN (SELECT dataset, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM affinity_raw) GROUP BY dataset) d
+USING (dataset)
+"""

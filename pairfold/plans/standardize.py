@@ -155,3 +155,141 @@ def distinct_entities(standardized: DataFrame, groups: DataFrame) -> DataFrame:
         F.struct(F.lit("target").alias("k"), F.col("target_sequence").alias("e")))).alias("x"))
     return (long.groupBy("dataset", F.col("x.k").alias("entity_kind"), F.col("x.e").alias("entity"))
             .agg(F.count(F.lit(1)).alias("pairs")))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -------------
+# Independent statements of what the standardization queries return, used by
+# the tests to check the Spark plans.
+
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+_FRAGMENTS_CTE = rf"""
+cleaned AS (
+  SELECT DISTINCT drug,
+         nullif(regexp_replace(drug, '^{_WS}+|{_WS}+$', '', 'g'), '') AS clean_drug
+  FROM affinity_raw WHERE drug IS NOT NULL
+),
+pieces AS (
+  SELECT drug, clean_drug, list_filter(string_split(clean_drug, '.'), lambda x: x <> '') AS parts FROM cleaned
+),
+weighted AS (
+  SELECT drug, parts[i] AS frag, i,
+         len(list_filter(regexp_extract_all(parts[i], '\[[^\]]+\]|Br|Cl|[BCNOPSFI]|[bcnops]'),
+                         lambda t: NOT regexp_matches(t, '^\[[0-9]*H[^a-z]'))) AS w
+  FROM pieces, range(1, len(parts) + 1) AS r(i)
+),
+fragments AS (
+  SELECT c.drug, arg_max(wt.frag, wt.w * 1000000 - wt.i) AS fragment, max(wt.w) AS heavy_atoms
+  FROM cleaned c LEFT JOIN weighted wt USING (drug)
+  GROUP BY c.drug
+)"""
+
+CLEAN_KEY_SQL = rf"""
+WITH {_FRAGMENTS_CTE}
+SELECT drug, clean_drug FROM cleaned
+"""
+
+LARGEST_FRAGMENT_SQL = rf"""
+WITH {_FRAGMENTS_CTE}
+SELECT drug, fragment, CAST(heavy_atoms AS INTEGER) AS heavy_atoms FROM fragments
+"""
+
+CANONICAL_KEY_SQL = rf"""
+WITH {_FRAGMENTS_CTE}
+SELECT f.drug, m.canonical_smiles,
+       CASE WHEN f.fragment IS NULL THEN 'blank'
+            WHEN m.smiles IS NULL THEN 'no_entry'
+            WHEN m.canonical_smiles IS NULL THEN 'unparsable'
+            ELSE 'ok' END AS status
+FROM fragments f LEFT JOIN compound_map m ON m.smiles = f.fragment
+"""
+
+GROUP_KEY_SQL = """
+SELECT c.canonical_smiles,
+       coalesce(nullif(m.scaffold, ''), c.canonical_smiles) AS group_key,
+       nullif(m.scaffold, '') IS NOT NULL AS has_scaffold
+FROM (SELECT DISTINCT canonical_smiles FROM compound_map WHERE canonical_smiles IS NOT NULL) c
+LEFT JOIN compound_map m ON m.smiles = c.canonical_smiles
+"""
+
+DEDUPE_PAIRS_SQL = """
+SELECT dataset, drug, target, count(*) AS n_rows,
+       median(CASE WHEN isnan(y) THEN NULL ELSE y END) AS affinity_label,
+       min(drug_id) AS drug_id, min(target_id) AS target_id
+FROM affinity_raw WHERE drug IS NOT NULL AND target IS NOT NULL
+GROUP BY dataset, drug, target
+"""
+
+_STANDARD_CTE = rf"""{_FRAGMENTS_CTE},
+kept AS (
+  SELECT * FROM affinity_raw WHERE target IS NOT NULL AND target NOT IN ('', 'nan', 'None')
+),
+canon AS (
+  SELECT f.drug, m.canonical_smiles FROM fragments f JOIN compound_map m ON m.smiles = f.fragment
+  WHERE m.canonical_smiles IS NOT NULL
+),
+std_rows AS (
+  SELECT k.dataset, regexp_replace(k.drug_id, '^([0-9]+)\.0$', '\1') AS drug_id,
+         c.canonical_smiles AS drug_smiles, k.target_id, k.target AS target_sequence,
+         CASE WHEN isnan(k.y) THEN NULL ELSE k.y END AS y
+  FROM kept k JOIN canon c USING (drug)
+),
+standardized AS (
+  SELECT dataset, min(drug_id) AS drug_id, drug_smiles, min(target_id) AS target_id, target_sequence,
+         median(y) AS affinity_label
+  FROM std_rows GROUP BY dataset, drug_smiles, target_sequence
+),
+groups AS ({GROUP_KEY_SQL}),
+with_groups AS (
+  SELECT s.*, coalesce(g.group_key, s.drug_smiles) AS group_key
+  FROM standardized s LEFT JOIN groups g ON g.canonical_smiles = s.drug_smiles
+)"""
+
+STANDARDIZE_INTERACTIONS_SQL = f"""
+WITH {_STANDARD_CTE}
+SELECT dataset, drug_id, drug_smiles, target_id, target_sequence, affinity_label FROM standardized
+"""
+
+DROP_REPORT_SQL = f"""
+WITH {_STANDARD_CTE},
+flags AS (
+  SELECT r.dataset,
+         (r.target IS NULL OR r.target IN ('', 'nan', 'None')) AS bad_target,
+         c.canonical_smiles IS NULL AS bad_drug
+  FROM affinity_raw r LEFT JOIN canon c ON c.drug = r.drug
+),
+counts AS (
+  SELECT dataset, count(*) AS rows_in, count(*) FILTER (WHERE bad_target) AS dropped_target,
+         count(*) FILTER (WHERE NOT bad_target AND bad_drug) AS dropped_drug
+  FROM flags GROUP BY dataset
+),
+outs AS (SELECT dataset, count(*) AS rows_out FROM standardized GROUP BY dataset)
+SELECT c.dataset, c.rows_in, c.dropped_target, c.dropped_drug,
+       c.rows_in - c.dropped_target - c.dropped_drug - coalesce(o.rows_out, 0) AS merged,
+       coalesce(o.rows_out, 0) AS rows_out
+FROM counts c LEFT JOIN outs o USING (dataset)
+"""
+
+LABEL_PROFILE_SQL = f"""
+WITH {_STANDARD_CTE}
+SELECT dataset, count(*) AS pairs, count(*) FILTER (WHERE affinity_label IS NULL) AS null_labels,
+       min(affinity_label) AS min_label, max(affinity_label) AS max_label,
+       avg(affinity_label) AS mean_label, median(affinity_label) AS median_label
+FROM standardized GROUP BY dataset
+"""
+
+ENTITY_COUNTS_SQL = f"""
+WITH {_STANDARD_CTE}
+SELECT dataset, count(*) AS pairs, count(DISTINCT drug_smiles) AS drugs,
+       count(DISTINCT group_key) AS scaffolds, count(DISTINCT target_sequence) AS targets
+FROM with_groups GROUP BY dataset
+"""
+
+DISTINCT_ENTITIES_SQL = f"""
+WITH {_STANDARD_CTE}
+SELECT dataset, 'drug' AS entity_kind, drug_smiles AS entity, count(*) AS pairs FROM with_groups GROUP BY 1, 3
+UNION ALL
+SELECT dataset, 'scaffold', group_key, count(*) FROM with_groups GROUP BY 1, 3
+UNION ALL
+SELECT dataset, 'target', target_sequence, count(*) FROM with_groups GROUP BY 1, 3
+"""
