@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairfold.operators.dedupe import nan_to_null
+from pairfold.operators.quantiles import exact_median
 
 FOLD_PAIRS = [("train_val", "train", "val"), ("train_test", "train", "test"), ("val_test", "val", "test")]
 
@@ -100,9 +101,13 @@ def random_leakage_note(splits: DataFrame) -> DataFrame:
 
 
 def fold_label_profile(splits: DataFrame) -> DataFrame:
-    """Label distribution per (dataset, strategy, fold)."""
+    """Label distribution per (dataset, strategy, fold); a fold is a large group,
+    so the median is the distributed one."""
     lab = nan_to_null("affinity_label")
-    return splits.groupBy("dataset", "strategy", "fold").agg(
+    key = ["dataset", "strategy", "fold"]
+    stats = splits.groupBy(*key).agg(
         F.count(F.lit(1)).alias("rows"), F.count(lab).alias("labelled"),
-        F.avg(lab).alias("mean_label"), F.median(lab).alias("median_label"),
-        F.min(lab).alias("min_label"), F.max(lab).alias("max_label"))
+        F.avg(lab).alias("mean_label"), F.min(lab).alias("min_label"), F.max(lab).alias("max_label"))
+    med = exact_median(splits, key, "affinity_label", "median_label")
+    return stats.join(med, key, "left").select(
+        *key, "rows", "labelled", "mean_label", "median_label", "min_label", "max_label")

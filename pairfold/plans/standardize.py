@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pairfold.functions import keys as K
 from pairfold.operators.dedupe import merge_repeats, nan_to_null
+from pairfold.operators.quantiles import exact_median
 from pairfold.sources.tables import require_columns
 
 PAIR_KEY = ["dataset", "drug_smiles", "target_sequence"]
@@ -127,13 +128,19 @@ def drop_report(raw: DataFrame, compound_map: DataFrame,
 
 
 def label_profile(standardized: DataFrame) -> DataFrame:
-    """Count, nulls, min, max, mean and exact median of the merged label per dataset."""
+    """Count, nulls, min, max, mean and exact median of the merged label per dataset.
+
+    A dataset is a large group, so the median is the distributed one.
+    """
     lab = nan_to_null("affinity_label")
-    return standardized.groupBy("dataset").agg(
+    stats = standardized.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count_if(lab.isNull()).alias("null_labels"),
         F.min(lab).alias("min_label"), F.max(lab).alias("max_label"),
-        F.avg(lab).alias("mean_label"), F.median(lab).alias("median_label"))
+        F.avg(lab).alias("mean_label"))
+    med = exact_median(standardized, ["dataset"], "affinity_label", "median_label")
+    return stats.join(med, "dataset", "left").select(
+        "dataset", "pairs", "null_labels", "min_label", "max_label", "mean_label", "median_label")
 
 
 def entity_counts(standardized: DataFrame, groups: DataFrame) -> DataFrame:

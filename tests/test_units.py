@@ -240,3 +240,26 @@ def test_landing_line_rules(spark):
     bad = {(r["file_name"], r["line_no"]): r["reason"] for r in landing.quarantine(lines, registry).collect()}
     assert bad == {("kd--1.tsv", 2): "label", ("kd--1.tsv", 4): "field_count", ("kd--1.tsv", 6): "field_count",
                    ("zz--1.tsv", 2): "unknown_dataset", ("kd--2.tsv", 2): "header"}
+
+
+def test_exact_median_matches_numpy(spark):
+    from pairfold.operators.quantiles import exact_median, value_bucket
+    rng = np.random.default_rng(5)
+    groups = {
+        "odd": [float(x) for x in rng.normal(size=1001)],
+        "even": [float(x) for x in rng.lognormal(3, 2, size=2000)],
+        "tied": [10000.0] * 700 + [float(x) for x in rng.uniform(0, 10000, size=600)],
+        "signs": [-5.0, -1e-300, 0.0, 2.0 ** -1074, 3.0, 1e300, 8.0, 7.999999999999999],
+        "one": [42.0],
+    }
+    rows = [(g, v) for g, vs in groups.items() for v in vs]
+    rows += [("odd", float("nan")), ("odd", None), ("empty", None), ("empty", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["m"] for r in exact_median(df, ["g"], "v", "m").collect()}
+    assert set(got) == set(groups)
+    for g, vs in groups.items():
+        assert got[g] == float(np.median(np.array(vs))), g
+    ordered = sorted(v for vs in groups.values() for v in vs)
+    ids = [r[0] for r in spark.createDataFrame([(v,) for v in ordered], "v double")
+           .select(value_bucket(F.col("v"))).collect()]
+    assert all(a <= b for a, b in zip(ids, ids[1:]))
