@@ -88,8 +88,17 @@ def generate_splits(pairs: DataFrame, groups: DataFrame, seed: int = DEFAULT_SEE
 
 
 def write_splits(splits: DataFrame, path: str) -> None:
-    """One folder per dataset / strategy / fold, so readers prune by partition."""
-    (splits.repartition("dataset", "strategy", "fold")
+    """One folder per dataset / strategy / fold, so readers prune by partition.
+
+    Rows are shuffled by fold and a hash of the pair, so a fold's rows are
+    written by as many tasks as there are shuffle partitions (a train fold
+    holds 80% of a dataset and must not land in one task), and each folder
+    gets at most that many files.
+    """
+    spark = splits.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("drug_smiles", "target_sequence"), F.lit(n))
+    (splits.repartition(n, "dataset", "strategy", "fold", salt)
      .write.mode("overwrite").partitionBy("dataset", "strategy", "fold").parquet(path))
 
 
