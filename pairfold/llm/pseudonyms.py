@@ -167,6 +167,8 @@ class Pseudonyms:
             lead = country
         else:
             valid = {"card": _card, "phone": _phone, "social": _social}[kind]
+            if kind == "phone" and re.match(r"[+(]", text) and len(value) == 10:
+                valid = str.isdigit  # written as nothing but a phone number is, whatever its area
         if not value or not valid(value):
             return text
         signs = iter(lead + self._permuted(kind + lead, value, valid))

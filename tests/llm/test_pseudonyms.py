@@ -19,7 +19,7 @@ def _replace(text):
 
 def test_valid_values_change_within_their_format():
     cases = {
-        "4111111111111111": r"[2-6]\d{15}", "5500-0000-0000-0004": r"\d{4}-\d{4}-\d{4}-\d{4}", "+1 (219) 555-0563": r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}",
+        "4111111111111111": r"[2-6]\d{15}", "5500-0000-0000-0004": r"\d{4}-\d{4}-\d{4}-\d{4}", "+1 (219) 555-0563": r"\+1 \(\d{3}\) \d{3}-\d{4}", "+1 (017) 555-7713": r"\+1 \(\d{3}\) \d{3}-\d{4}", "219-555-0563": r"[2-9]\d\d-[2-9]\d\d-\d{4}",
         "78.241.210.149": r"\d{1,3}(\.\d{1,3}){3}", "2019-02-28": r"\d{4}-\d\d-\d\d", "31/12/1999": r"\d\d/\d\d/\d{4}", "078-05-1120": r"\d{3}-\d\d-\d{4}",
         "DE89 3704 0044 0532 0130 00": r"DE\d\d( \d{4}){4} \d\d", "bosbt.42@mail8.example.com": r"[a-z]{5}\.\d\d@mail8\.example\.com", "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}",
     }
