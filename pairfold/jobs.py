@@ -29,7 +29,8 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, partition_by: lis
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return spark.read.parquet(path)
+    # Folder names are text: without the schema, a dataset named 007 would come back as a number.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _raw(spark, root):
@@ -51,7 +52,7 @@ def split_table(spark: SparkSession, root: str, pairs: DataFrame | None = None)
     pairs = pairs if pairs is not None else standardized_pairs(spark, root)
     path = run_dir(spark, "splits")
     S.write_splits(S.generate_splits(pairs, ST.group_keys(_cmap(spark, root))), path)
-    return spark.read.parquet(path).select(*S.SPLIT_COLUMNS)
+    return S.read_split(spark, path)
 
 
 # ---- standardization ------------------------------------------------------
@@ -213,11 +214,11 @@ def header_mapping(spark, root):
 def ingest_landing_files(spark, root):
     from pairfold.sources import landing
     lines, registry = _landing(spark, root)
-    base = run_dir(spark, "ingest")
-    failed = landing.ingest(lines, registry, f"{base}/raw", f"{base}/quarantine")
+    folder = run_dir(spark, "ingest")
+    failed = landing.ingest(lines, registry, folder)
     if failed:
         log.error("ingestion failed for: %s", ", ".join(failed))
-    return spark.read.parquet(f"{base}/raw").select(*landing.RAW_COLUMNS)
+    return landing.read_ingested(spark, folder)
 
 
 def quarantine_bad_lines(spark, root):
@@ -339,44 +340,68 @@ def pair_features(spark, root):
     return pf(standardized_pairs(spark, root))
 
 
+# ---- reports on the folds --------------------------------------------------
+
+def hot_entity_share(spark, root):
+    from pairfold.plans import fold_reports as R
+    return R.hot_entity_share(split_table(spark, root), ST.group_keys(_cmap(spark, root)))
+
+
+def cold_split_size_drift(spark, root):
+    from pairfold.plans import fold_reports as R
+    return R.cold_split_size_drift(split_table(spark, root), ST.group_keys(_cmap(spark, root)))
+
+
+def label_cap_share(spark, root):
+    from pairfold.plans import fold_reports as R
+    return R.label_cap_share(split_table(spark, root))
+
+
+def late_arrival_impact(spark, root):
+    from pairfold.plans import fold_reports as R
+    return R.late_arrival_impact(_raw(spark, root), _cmap(spark, root))
+
+
 # ---- models ---------------------------------------------------------------
 
 _EXPERIMENTS: dict = {}
 
 
-def experiment_run(spark, root, params=None):
-    """Fit all models once per session and input folder; later model queries reuse the stored run."""
+def experiment_run(spark, root, models=("xgboost", "random_forest"), cell=None):
+    """Fit ``models`` on all splits, or on one (dataset, strategy); later queries of the session reuse a run that has them."""
     from pairfold.plans import experiments as E
-    params = params or E.ModelParams()
-    key = (spark.sparkContext.applicationId, root, params)
-    if key not in _EXPERIMENTS:
-        splits = split_table(spark, root)
-        _EXPERIMENTS[key] = E.run(spark, splits, run_dir(spark, "experiments"), params)
-    return _EXPERIMENTS[key]
+    runs = _EXPERIMENTS.setdefault((spark.sparkContext.applicationId, root), {})
+    for (fitted, on), er in runs.items():
+        if set(models) <= set(fitted) and on in (None, cell):
+            return er
+    splits = split_table(spark, root)
+    if cell:
+        splits = splits.where((F.col("dataset") == cell[0]) & (F.col("strategy") == cell[1]))
+    er = E.run(spark, splits, run_dir(spark, "experiments"), E.ModelParams(models=tuple(models)))
+    runs[tuple(models), cell] = er
+    return er
 
 
-def _test_pairs(spark, er, dataset=None, strategy=None):
-    f = spark.read.parquet(er.features_path).where((F.col("fold") == "test") & F.col("label").isNotNull())
-    if dataset is not None:
-        f = f.where((F.col("dataset") == dataset) & (F.col("strategy") == strategy))
-    return f
+def _test_pairs(spark, er, dataset, strategy):
+    from pairfold.plans.experiments import FEATURE_ROWS
+    return spark.read.schema(FEATURE_ROWS).parquet(er.features_path).where(
+        (F.col("fold") == "test") & F.col("label").isNotNull() & (F.col("dataset") == dataset) & (F.col("strategy") == strategy))
 
 
 def run_experiments(spark, root):
     from pairfold.plans import experiments as E
     er = experiment_run(spark, root)
     results = E.results_table(spark, er)
-    E.write_results(results, f"{er.base}/results")
+    E.write_results(results, run_dir(spark, "results"))
     return results
 
 
 def gbt_fit(spark, root):
-    er = experiment_run(spark, root)
-    return spark.read.parquet(er.curves_path)
+    return spark.read.parquet(experiment_run(spark, root, ["xgboost"]).curves_path)
 
 
 def _scored_model(spark, root, model):
-    er = experiment_run(spark, root)
+    er = experiment_run(spark, root, [model])
     return (spark.read.parquet(er.scored_path).where(F.col("model") == model)
             .select("dataset", "strategy", "drug_smiles", "target_sequence", "y", "prediction"))
 
@@ -409,32 +434,24 @@ def model_roundtrip(spark, root):
     return out
 
 
-_ATTRIBUTIONS: dict = {}
-
-
-def _attributions(spark, root):
+def _attributions(spark, root, dataset, strategy):
+    """Attributions of one boosted model; the first dataset by name when none is given."""
     from pairfold.plans import experiments as E
     from pairfold.plans import explain as X
-    er = experiment_run(spark, root)
-    if er.base not in _ATTRIBUTIONS:
-        path = f"{er.base}/attributions"
-        cells = sorted(k for k in er.model_paths if k[2] == "xgboost")
-        for i, (ds, st, name) in enumerate(cells):
-            model = E.load_model(er.model_paths[(ds, st, name)], name)
-            attr = X.attribution_rows(model, _test_pairs(spark, er, ds, st))
-            attr.write.mode("overwrite" if i == 0 else "append").parquet(path)
-        _ATTRIBUTIONS[er.base] = path
-    return spark.read.parquet(_ATTRIBUTIONS[er.base])
-
-
-def permutation_importance(spark, root):
+    dataset = dataset or _raw(spark, root).agg(F.min("dataset")).first()[0]
+    er = experiment_run(spark, root, ["xgboost"], (dataset, strategy))
+    model = E.load_model(er.model_path(dataset, strategy, "xgboost"), "xgboost")
+    return X.attribution_rows(model, _test_pairs(spark, er, dataset, strategy))
+
+
+def permutation_importance(spark, root, dataset=None, strategy="random"):
     from pairfold.plans.explain import permutation_importance as pi
-    return pi(_attributions(spark, root))
+    return pi(_attributions(spark, root, dataset, strategy))
 
 
-def explain_model(spark, root):
+def explain_model(spark, root, dataset=None, strategy="random"):
     from pairfold.plans.explain import explain_ranking
-    return explain_ranking(_attributions(spark, root))
+    return explain_ranking(_attributions(spark, root, dataset, strategy))
 
 
 # ---- streaming ------------------------------------------------------------

@@ -6,9 +6,10 @@ order-preserving buckets. Counting keys per bucket and taking a running sum
 over the (bounded) bucket table gives every bucket's first rank. A bucket that
 lies wholly inside one fold gives its fold to all its keys with no further
 work; only keys in the few buckets that straddle a cut point are ranked, with
-a window over those buckets alone. Rows that share a key (all pairs of one
-entity) pick up the fold through a broadcast of the bucket table, so a hot
-entity is never shuffled to one task.
+a window over those buckets alone. Rows pick up their fold in one pass, by a
+join with the bucket table and one with the few ranked keys. Both tables are
+small, and adaptive execution broadcasts them once it has measured them, so a
+hot entity isn't shuffled to one task.
 
 Fold sizes for ``n`` keys: train = floor(0.8 n), val = floor((n - train) / 2),
 test = the rest.
@@ -87,9 +88,8 @@ def plan_folds(keys: DataFrame, part_cols: list[str], key_cols: list[str],
         F.when(end <= F.col("_t1"), "train")
          .when((F.col("_start") >= F.col("_t1")) & (end <= F.col("_t2")), "val")
          .when(F.col("_start") >= F.col("_t2"), "test"))
-    # At most 2**bits rows per partition value: safe to broadcast.
     buckets = counts.select(*part_cols, "_b", "_start", "_cnt", "_t1", "_t2", "_bfold")
-    mixed = F.broadcast(buckets.where(F.col("_bfold").isNull()))
+    mixed = buckets.where(F.col("_bfold").isNull())
     in_mixed = keyed.join(mixed, [*part_cols, "_b"])
     w = Window.partitionBy(*part_cols, "_b").orderBy("_h", *key_cols)
     ranked = in_mixed.withColumn("_r", F.row_number().over(w) + F.col("_start"))
@@ -109,14 +109,11 @@ def apply_folds(rows: DataFrame, plan: FoldPlan, key_exprs: dict[str, Column] |
     tmp = [f"_k{i}" for i in range(len(kcols))]
     r = rows.select("*", *[c.alias(t) for c, t in zip(kcols, tmp)])
     r = r.withColumn("_b", hash_bucket(seeded_hash(plan.seed, tmp), plan.bits))
-    b = F.broadcast(plan.buckets.select(*plan.part_cols, "_b", "_bfold"))
-    r = r.join(b, [*plan.part_cols, "_b"])
-    direct = r.where(F.col("_bfold").isNotNull()).withColumn("fold", F.col("_bfold"))
+    r = r.join(plan.buckets.select(*plan.part_cols, "_b", "_bfold"), [*plan.part_cols, "_b"])
     strad = plan.straddling.select(*plan.part_cols, *[F.col(k).alias(t) for k, t in zip(plan.key_cols, tmp)],
                                    F.col("fold").alias("_sfold"))
-    mixed = (r.where(F.col("_bfold").isNull()).join(strad, [*plan.part_cols, *tmp])
-             .withColumn("fold", F.col("_sfold")).drop("_sfold"))
-    return direct.unionByName(mixed).drop("_b", "_bfold", *tmp)
+    r = r.join(strad, [*plan.part_cols, *tmp], "left").withColumn("fold", F.coalesce("_bfold", "_sfold"))
+    return r.select(*rows.columns, "fold")
 
 
 def seeded_top_k(df: DataFrame, part_cols: list[str], key_cols: list[str], k: int,

@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 STRATEGIES = ["random", "drug_cold", "target_cold"]
 SPLIT_COLUMNS = ["dataset", "strategy", "fold", "drug_id", "drug_smiles", "target_id",
                  "target_sequence", "affinity_label"]
+SPLIT_SCHEMA = ", ".join(f"{c} {'double' if c == 'affinity_label' else 'string'}" for c in SPLIT_COLUMNS)
 
 
 def random_split(pairs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -104,13 +105,15 @@ def write_splits(splits: DataFrame, path: str) -> None:
 
 def read_split(spark, path: str, dataset: str | None = None, strategy: str | None = None) -> DataFrame:
     """Read written folds (pruned to one dataset / strategy when given); every fold must exist."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(SPLIT_SCHEMA).parquet(path)
     if dataset is not None:
         df = df.where(F.col("dataset") == dataset)
     if strategy is not None:
         df = df.where(F.col("strategy") == strategy)
+    if dataset is None or strategy is None:
+        return df
     present = {r["fold"] for r in df.select("fold").distinct().collect()}
     missing = [f for f in FOLDS if f not in present]
-    if missing and dataset is not None and strategy is not None:
+    if missing:
         raise FileNotFoundError(f"split {dataset}/{strategy} lacks folds: {', '.join(missing)}")
     return df

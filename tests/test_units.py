@@ -207,10 +207,9 @@ def test_axis_bounds(spark, lo, hi, bounds):
 
 
 def test_model_list():
-    assert E.select_models(" XGBoost,random_forest,xgboost") == ("xgboost", "random_forest")
-    for bad in ["foo", ","]:
+    for bad in [("foo",), ()]:
         with pytest.raises(ValueError):
-            E.select_models(bad)
+            E.ModelParams(models=bad)
 
 
 def test_header_rename_and_incomplete(spark):
