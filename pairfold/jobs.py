@@ -362,6 +362,41 @@ def late_arrival_impact(spark, root):
     return R.late_arrival_impact(_raw(spark, root), _cmap(spark, root))
 
 
+def cross_dataset_leakage(spark, root):
+    from pairfold.plans import baselines as B
+    return B.cross_dataset_leakage(standardized_pairs(spark, root), ST.group_keys(_cmap(spark, root)))
+
+
+def replicate_noise_floor(spark, root):
+    from pairfold.plans import baselines as B
+    return B.replicate_noise_floor(_raw(spark, root), _cmap(spark, root), standardized_pairs(spark, root))
+
+
+def entity_mean_baseline(spark, root):
+    from pairfold.operators.metrics import metric_vector as mv
+    from pairfold.plans import baselines as B
+    scored = materialize(spark, B.entity_mean_baseline(split_table(spark, root)), "entity_means")
+    for r in mv(scored.where("fold = 'test'"), ["dataset", "strategy"]).collect():
+        log.info("entity means on %s/%s: n %d, mse %s, pearson r %s, ci %s", *r)
+    return scored
+
+
+def drug_target_cold_results(spark, root):
+    from pairfold.plans import baselines as B
+    return B.drug_target_cold_results(read_table(spark, root, "scored_dual_cold"), _scored(spark, root))
+
+
+def extend_splits(spark, root, since="2025-01-01T00:00:00Z"):
+    """Store folds of the rows loaded before ``since``, then extend them to all rows."""
+    raw, lookup = _raw(spark, root), _cmap(spark, root)
+    earlier = ST.standardize(raw.where(F.col("loaded_at") < F.lit(since).cast("timestamp")), lookup)
+    stored = split_table(spark, root, materialize(spark, earlier, "standardized", ["dataset"]))
+    extended = S.extend_splits(stored, standardized_pairs(spark, root), ST.group_keys(lookup))
+    path = run_dir(spark, "extended_splits")
+    S.write_splits(extended, path)
+    return spark.read.schema(extended.schema).parquet(path).select(*extended.columns)
+
+
 # ---- models ---------------------------------------------------------------
 
 _EXPERIMENTS: dict = {}

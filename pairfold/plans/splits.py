@@ -14,12 +14,13 @@ pair follows its entity. The result is one DataFrame with ``strategy`` and
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairfold.operators.seeded import DEFAULT_SEED, FOLDS, apply_folds, plan_folds
-from pairfold.plans.standardize import STANDARD_COLUMNS, with_group_key
+from pairfold.plans.standardize import PAIR_KEY, STANDARD_COLUMNS, with_group_key
 
 log = logging.getLogger(__name__)
 
@@ -88,6 +89,43 @@ def generate_splits(pairs: DataFrame, groups: DataFrame, seed: int = DEFAULT_SEE
     return out.select(*SPLIT_COLUMNS)
 
 
+def require_complete(stored: DataFrame) -> None:
+    """Fail if a stored fold is missing: all strategies of a dataset hold the same number of pairs."""
+    found: dict[str, dict[str, int]] = {}
+    for r in stored.groupBy("dataset", "strategy").count().collect():
+        found.setdefault(r["dataset"], {})[r["strategy"]] = r["count"]
+    for dataset, counts in sorted(found.items()):
+        if short := [s for s in STRATEGIES if counts.get(s, 0) < max(counts.values())]:
+            raise FileNotFoundError(f"stored splits of {dataset} lack folds of: {', '.join(short)}")
+
+
+def _extended(pairs: DataFrame, stored: DataFrame, keys: list[str], seed: int) -> DataFrame:
+    """Pairs with the stored fold of their ``keys``; keys without one are shared out among themselves."""
+    known = stored.groupBy("dataset", *keys).agg(F.min("fold").alias("_known"))
+    rows = pairs.join(known, ["dataset", *keys], "left")
+    fresh = rows.where(F.col("_known").isNull())
+    plan = plan_folds(fresh.select("dataset", *keys).distinct(), ["dataset"], keys, seed=seed, single_to_train=True)
+    return rows.where(F.col("_known").isNotNull()).withColumn("fold", F.col("_known")).unionByName(apply_folds(fresh, plan))
+
+
+def extend_splits(stored: DataFrame, pairs: DataFrame, groups: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Folds of all ``pairs`` under every strategy, in which no stored pair or entity changes its fold.
+
+    A new pair follows its scaffold group or target where that has a stored
+    fold. New entities, and under ``random`` the new pairs, get exact 80/10/10
+    sizes among themselves; a single one goes to train. ``is_new`` marks pairs
+    without a stored fold. Labels are those of ``pairs``.
+    """
+    require_complete(stored)
+    old = stored.where(F.col("strategy") == "random").select(*PAIR_KEY, F.lit(False).alias("is_new"))
+    rows = pairs.join(old, PAIR_KEY, "left").withColumn("is_new", F.coalesce("is_new", F.lit(True)))
+    rows, before = with_group_key(rows, groups, out="entity"), with_group_key(stored, groups, out="entity")
+    keys = {"random": PAIR_KEY[1:], "drug_cold": ["entity"], "target_cold": ["target_sequence"]}
+    parts = [_extended(rows, before.where(F.col("strategy") == s), keys[s], seed).withColumn("strategy", F.lit(s)) for s in STRATEGIES]
+    return reduce(DataFrame.unionByName, parts).select(
+        "dataset", "strategy", "drug_smiles", "target_sequence", "affinity_label", "fold", "is_new")
+
+
 def write_splits(splits: DataFrame, path: str) -> None:
     """One folder per dataset / strategy / fold, so readers prune by partition.
 

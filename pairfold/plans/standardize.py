@@ -95,17 +95,21 @@ def _annotated(raw: DataFrame, compound_map: DataFrame) -> DataFrame:
     return rows.join(ok, "drug", "left")
 
 
-def standardize(raw: DataFrame, compound_map: DataFrame) -> DataFrame:
-    """Clean, canonicalize and merge raw interactions into unique pairs."""
+def kept_rows(raw: DataFrame, compound_map: DataFrame) -> DataFrame:
+    """The raw rows that standardization keeps, whole, with their drug_smiles and target_sequence."""
     require_columns(raw, ["dataset", "drug_id", "drug", "target_id", "target", "y"], "raw interactions")
     require_columns(compound_map, ["smiles", "canonical_smiles", "scaffold"], "compound map")
     kept = raw.where(~K.is_missing_target("target"))
     lookup = (canonical_lookup(kept, compound_map).where(F.col("status") == "ok")
               .select("drug", "canonical_smiles"))
-    rows = (kept.join(lookup, "drug")
-            .select("dataset", K.normalize_drug_id("drug_id").alias("drug_id"),
-                    F.col("canonical_smiles").alias("drug_smiles"), "target_id",
-                    F.col("target").alias("target_sequence"), "y"))
+    return (kept.join(lookup, "drug").withColumn("drug_smiles", F.col("canonical_smiles"))
+            .withColumn("target_sequence", F.col("target")).drop("canonical_smiles"))
+
+
+def standardize(raw: DataFrame, compound_map: DataFrame) -> DataFrame:
+    """Clean, canonicalize and merge raw interactions into unique pairs."""
+    rows = kept_rows(raw, compound_map).select(
+        "dataset", K.normalize_drug_id("drug_id").alias("drug_id"), "drug_smiles", "target_id", "target_sequence", "y")
     return merge_repeats(rows, PAIR_KEY, any_of=("drug_id", "target_id")).select(*STANDARD_COLUMNS)
 
 
