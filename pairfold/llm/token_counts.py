@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 LIMIT = 4096
-_REMEMBERED = 200_000
+_REMEMBERED = 400_000
 """Stretches a task remembers before it starts afresh."""
 _LONGEST_REMEMBERED = 48
 
@@ -43,7 +43,9 @@ class TokenCounter:
     """Counts tokens as the pieces' own library would make them."""
 
     def __init__(self, pieces: dict[str, float]):
-        self.pieces = pieces
+        self.ranks = {p: -score for p, score in pieces.items()}
+        self.characters = {p for p in pieces if len(p) == 1}
+        self.joined = {p[k:k + 2] for p in pieces for k in range(len(p) - 1)}
         inner = {c for p in pieces for c in p}
         if any(SPACE in p.lstrip(SPACE) for p in pieces):
             raise ValueError("pieces that hold a space after other characters are not supported")
@@ -53,33 +55,42 @@ class TokenCounter:
 
     def merge(self, text: str) -> int:
         """Tokens of one stretch."""
-        pieces, n = self.pieces, len(text)
-        after, before, ends = list(range(1, n + 1)), list(range(-1, n - 1)), list(range(1, n + 1))
-        heap: list[tuple[float, int, int]] = []
-
-        def offer(a: int) -> None:
-            b = after[a]
-            if b < n and (score := pieces.get(text[a:ends[b]])) is not None:
-                heapq.heappush(heap, (-score, a, ends[b]))
-
-        for k in range(n - 1):
-            offer(k)
+        rank_of, n = self.ranks.get, len(text)
+        heap = [(rank, k, k + 2) for k in range(n - 1) if (rank := rank_of(text[k:k + 2])) is not None]
+        heapq.heapify(heap)
+        after, before, ends = list(range(1, n + 1)), list(range(-1, n)), list(range(1, n + 1))
         merges = 0
         while heap:
             _, a, end = heapq.heappop(heap)
             b = after[a]
-            if ends[a] == 0 or b >= n or ends[b] != end:
+            if b >= n or ends[a] == 0 or ends[b] != end:
                 continue  # one side has been merged since
             merges += 1
             ends[a], ends[b], after[a] = end, 0, after[b]
-            if after[a] < n:
-                before[after[a]] = a
-            offer(a)
-            if before[a] >= 0:
-                offer(before[a])
+            left, right = before[a], after[a]
+            before[right] = a
+            if right < n and (rank := rank_of(text[a:ends[right]])) is not None:
+                heapq.heappush(heap, (rank, a, ends[right]))
+            if left >= 0 and (rank := rank_of(text[left:end])) is not None:
+                heapq.heappush(heap, (rank, left, end))
+        if self.characters.issuperset(text):
+            return n - merges
         # A character that is no piece itself becomes its UTF-8 bytes.
-        more = sum(len(c.encode()) - 1 for k, c in enumerate(text) if c not in pieces and ends[k] == k + 1)
-        return n - merges + more
+        return n - merges + sum(len(c.encode()) - 1 for k, c in enumerate(text) if c not in self.characters and ends[k] == k + 1)
+
+    def parts(self, text: str) -> int:
+        """Tokens of one stretch, cut where no piece holds both neighbours."""
+        known, total, first = self.known, 0, 0
+        for k in range(1, len(text) + 1):
+            if text[k - 1:k + 1] not in self.joined:
+                part = text[first:k]
+                n = known.get(part)
+                if n is None:
+                    n = self.merge(part)
+                    if k - first <= _LONGEST_REMEMBERED:
+                        known[part] = n
+                total, first = total + n, k
+        return total
 
     def count(self, text: str) -> int:
         """Tokens of a whole text."""
@@ -94,7 +105,7 @@ class TokenCounter:
             for x in found:
                 n = known.get(x)
                 if n is None:
-                    n = self.merge(x)
+                    n = self.parts(x)
                     if len(x) <= _LONGEST_REMEMBERED:
                         if len(known) >= _REMEMBERED:
                             known.clear()
