@@ -267,6 +267,11 @@ def approx_concordance_index(spark, root):
     return C.approx_concordance_index(_scored(spark, root), ["dataset", "strategy", "model"])
 
 
+def model_comparison(spark, root):
+    from pairfold.operators.comparison import model_comparison as mc
+    return mc(_scored(spark, root))
+
+
 def seeded_sample(spark, root):
     from pairfold.operators.seeded import seeded_top_k
     return seeded_top_k(_scored(spark, root), ["dataset", "strategy"], ["score_id"], 500).select(
@@ -357,6 +362,11 @@ def label_cap_share(spark, root):
     return R.label_cap_share(split_table(spark, root))
 
 
+def nearest_train_compound(spark, root):
+    from pairfold.plans.analogues import nearest_train_compound as ntc
+    return ntc(split_table(spark, root))
+
+
 def late_arrival_impact(spark, root):
     from pairfold.plans import fold_reports as R
     return R.late_arrival_impact(_raw(spark, root), _cmap(spark, root))
@@ -491,21 +501,23 @@ def explain_model(spark, root, dataset=None, strategy="random"):
 
 # ---- streaming ------------------------------------------------------------
 
-def standardize_stream(spark, root):
+def standardize_stream(spark, root, folder=None):
+    """Merge arriving rows; a call with the ``folder`` of an earlier one goes on where that stopped."""
     from pairfold.streaming import standardize_stream as SS
     from pairfold.streaming.common import raw_stream
-    base = run_dir(spark, "standardize_stream")
+    base = folder or run_dir(spark, "standardize_stream")
     raw = raw_stream(spark, root, _raw(spark, root).schema, "affinity_raw.parquet")
     SS.start(spark, raw, _cmap(spark, root), base).awaitTermination()
     return SS.current_table(spark, base)
 
 
-def fold_assignment_stream(spark, root):
+def fold_assignment_stream(spark, root, folder=None):
+    """Look up the folds of arriving rows; a call with the ``folder`` of an earlier one goes on where that stopped."""
     from pairfold.streaming import fold_stream as FS
     from pairfold.streaming.common import raw_stream
     groups = ST.group_keys(_cmap(spark, root))
     folds = materialize(spark, FS.entity_folds(_splits_with_groups(spark, root)), "entity_folds")
-    base = run_dir(spark, "fold_assignment_stream")
+    base = folder or run_dir(spark, "fold_assignment_stream")
     raw = raw_stream(spark, root, _raw(spark, root).schema, "affinity_raw.parquet")
     FS.start(spark, raw, _cmap(spark, root), groups, folds, base).awaitTermination()
     return spark.read.parquet(f"{base}/output").select(*FS.OUTPUT_COLUMNS)
