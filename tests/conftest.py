@@ -9,7 +9,7 @@ from pairfold.session import get_session
 @pytest.fixture(scope="session")
 def spark():
     s = get_session("pairfold-tests", master="local[8]", shuffle_partitions=8,
-                    **{"spark.checkpoint.dir": tempfile.mkdtemp(prefix="pairfold-tests-")})
+                    **{"spark.driver.memory": "16g", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="pairfold-tests-")})
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
