@@ -91,16 +91,34 @@ def _social(digits: str) -> bool:
 
 
 _EMAIL = re.compile(r"(?<![\w.%+-])([A-Za-z0-9][A-Za-z0-9._%+-]*)@((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})")
-_NUMBER = re.compile(
-    r"(?<![\w.])(?:"
-    r"(?P<account>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
-    r"|(?P<year_first>\d{4}[-/.]\d{1,2}[-/.]\d{1,2})(?![\w-])"
-    r"|(?P<year_last>\d{1,2}[-/.]\d{1,2}[-/.]\d{4})(?![\w-])"
-    r"|(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)"
-    r"|(?P<social>\d{3}-\d{2}-\d{4})(?![\w-])"
-    r"|(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
-    r"|(?P<phone>(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5})(?![\w-])"
-    r")")
+_KINDS = {
+    "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "year_first": r"\d{4}[-/.]\d{1,2}[-/.]\d{1,2}(?![\w-])",
+    "year_last": r"\d{1,2}[-/.]\d{1,2}[-/.]\d{4}(?![\w-])",
+    "address": r"\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
+    "social": r"\d{3}-\d{2}-\d{4}(?![\w-])",
+    "card": r"\d(?:[ -]?\d){12,18}(?!\w)",
+    "phone": r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5})(?![\w-])",
+}
+_NUMBER = re.compile(r"(?<![\w.])(?:" + "|".join(f"(?P<{kind}>{form})" for kind, form in _KINDS.items()) + ")")
+_FORMS = {kind: re.compile(form) for kind, form in _KINDS.items()}
+
+
+def _readings(match: re.Match) -> Iterator[tuple[str, str]]:
+    """Kind and text of every value that may begin where ``match`` does.
+
+    Digits or capitals after a value can look like its last groups, so each kind's
+    longest text is followed by those that end at an earlier group.
+    """
+    yield match.lastgroup, match[0]
+    text, start = match.string, match.start()
+    for kind in list(_KINDS)[list(_KINDS).index(match.lastgroup):]:
+        if longest := _FORMS[kind].match(text, start):
+            if kind != match.lastgroup:
+                yield kind, longest[0]
+            for border in reversed([m.start() for m in re.finditer("[ -]", longest[0])]):
+                if _FORMS[kind].fullmatch(text, start, start + border):
+                    yield kind, longest[0][:border]
 
 
 class Pseudonyms:
@@ -142,16 +160,16 @@ class Pseudonyms:
         padded = len(text) == 10
         return signs[0].join(f"{p:02d}" if padded else str(p) for p in parts)
 
-    def _number(self, match: re.Match) -> str:
-        kind, text = match.lastgroup, match[0]
+    def _number(self, kind: str, text: str) -> str | None:
+        """The pseudonym of a value; none if it fails its kind's check."""
         if kind in ("year_first", "year_last"):
-            return self._replaced(self._date(text, kind == "year_first"), text)
+            return self._date(text, kind == "year_first")
         if kind == "address":
             parts = text.split(".")
             if any(int(p) > 255 for p in parts):
-                return text
+                return None
             value = int.from_bytes(bytes(map(int, parts)))
-            return self._replaced(".".join(map(str, feistel(value, 1 << 16, 1 << 16, self.key, "address").to_bytes(4))), text)
+            return ".".join(map(str, feistel(value, 1 << 16, 1 << 16, self.key, "address").to_bytes(4)))
         value = re.sub(r"[^A-Z0-9]", "", text)
         lead = ""
         if kind == "phone":
@@ -170,23 +188,32 @@ class Pseudonyms:
             if kind == "phone" and re.match(r"[+(]", text) and len(value) == 10:
                 valid = str.isdigit  # written as nothing but a phone number is, whatever its area
         if not value or not valid(value):
-            return text
+            return None
         signs = iter(lead + self._permuted(kind + lead, value, valid))
-        return self._replaced("".join(next(signs) if c.isalnum() else c for c in text), text)
+        return "".join(next(signs) if c.isalnum() else c for c in text)
+
+    def _numbers(self, text: str) -> str:
+        out, done, at = [], 0, 0
+        while match := _NUMBER.search(text, at):
+            at = match.start() + 1  # if nothing valid begins here, a value may still begin inside
+            for kind, value in _readings(match):
+                if (new := self._number(kind, value)) is not None:
+                    out += text[done:match.start()], new
+                    done = at = match.start() + len(value)
+                    self.count += 1
+                    break
+        return "".join(out) + text[done:]
 
     def _email(self, match: re.Match) -> str:
-        return self._replaced(f"{self._permuted('email', match[1].lower(), lambda v: True)}@{match[2]}", match[0])
-
-    def _replaced(self, new: str | None, old: str) -> str:
-        self.count += new is not None
-        return old if new is None else new
+        self.count += 1
+        return f"{self._permuted('email', match[1].lower(), lambda v: True)}@{match[2]}"
 
     def replace(self, text: str) -> tuple[str, int]:
         """The text with pseudonyms, and how many values were replaced."""
         self.count = 0
         if "@" in text:
             text = _EMAIL.sub(self._email, text)
-        return _NUMBER.sub(self._number, text), self.count
+        return self._numbers(text), self.count
 
 
 def pseudonymize(docs: DataFrame, key: bytes | None = None, text_col: str = "text", carry: list[str] | None = None) -> DataFrame:

@@ -30,6 +30,16 @@ def test_valid_values_change_within_their_format():
     datetime.date.fromisoformat(_replace("2019-02-28")[0])
 
 
+def test_values_are_found_beside_other_digits_and_capitals():
+    for value, text in {
+        "4111111111111111": "4111111111111111 12/27", "4111 1111 1111 1111": "4111 1111 1111 1111 123", "5500-0000-0000-0004": "12 5500-0000-0000-0004-1234567",
+        "ES91 2100 0418 4502 0005 1332": "ES91 2100 0418 4502 0005 1332 BIC", "DE89370400440532013000": "AB12 3456 7890 DE89370400440532013000 CODE", "219-555-0563": "219-555-0563 12345",
+    }.items():
+        new, n = _replace(text)
+        before, after = text.split(value)
+        assert n == 1 and value not in new and new.startswith(before) and new.endswith(after) and len(new) == len(text), (text, new)
+
+
 def test_other_text_stays():
     for text in ["", "4111111111111112", "300.1.2.3", "2019-02-30", "version 1.2.3", "000-12-3456", "a@b", "12345", "DE00 3704 0044 0532 0130 00", "été 2019"]:
         assert _replace(text) == (text, 0)
