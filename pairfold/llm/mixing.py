@@ -30,7 +30,7 @@ BLOCK_WORDS = 20_000
 SHARD_BLOCKS = 64
 SEED = 42
 _SLOTS = 4096
-_FILLERS = 1000
+_ONE_BY_ONE = 1000
 
 
 def share_out(sizes: list[int], weights: list[float], total: float, repeats: float) -> list[float]:
@@ -76,14 +76,54 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
-    """Documents after the cut that still fit, in random order, into what is left of the target."""
+    """Documents that still fit, one after the other, into the room left."""
     rows = rows.sort_values(["start", "key"])
-    left, taken = rows["rest"].iloc[0] - rows["start"].iloc[0], []
-    for key, size in zip(rows["key"], rows["size"], strict=True):
-        if size <= left:
-            taken.append(key)
-            left -= size
-    return pd.DataFrame({"key": taken}, dtype="int64")
+    left, fits = rows["room"].iloc[0], []
+    for size in rows["size"]:
+        fits.append(size <= left)
+        left -= size if fits[-1] else 0
+    return rows.loc[fits, ["number", "key", "size"]]
+
+
+def _fillers(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents after the cut that fill what is left of each source's target.
+
+    In random order, every document is taken that still fits. Each round takes
+    whole slots until the room runs out within one, goes through that slot and
+    perhaps the next ones document by document, and leaves a smaller room to the next round.
+    The first table has each source's cut and the slots [first, last) of which all
+    documents of up to ``room`` words are taken, the second the keys of the others.
+    """
+    spark = placed.sparkSession
+    after = placed.where("size > 0 and rest > 0 and start + size > rest")
+    cuts = after.groupBy("number").agg(F.min("start").alias("cut"), (F.max("rest") - F.min("start")).alias("room")).collect()
+    runs, single = {r["number"]: [] for r in cuts}, spark.createDataFrame([], "number long, key long, size long")
+    left = [(r["number"], 0, r["room"]) for r in cuts if r["room"]]
+    in_order = Window.partitionBy("number").orderBy("slot")
+    while left:
+        rooms = spark.createDataFrame(left, "number long, first long, room long")
+        slots = (after.join(_small(rooms, len(left)), "number").where("slot >= first and size <= room").groupBy("number", "first", "room", "slot").agg(F.sum("size").alias("words"), F.count("*").alias("n"))
+                 .withColumn("words", F.sum("words").over(in_order)).withColumn("over", F.col("words") > F.col("room")).withColumn("rows", F.sum(F.when(F.col("over"), F.col("n"))).over(in_order)))
+        stops = slots.groupBy("number", "first", "room").agg(
+            F.min(F.when(F.col("over"), F.col("slot"))).alias("low"), F.max(F.when(F.col("over") & ((F.col("rows") == F.col("n")) | (F.col("rows") <= _ONE_BY_ONE)), F.col("slot"))).alias("high"),
+            F.coalesce(F.max(F.when(~F.col("over"), F.col("words"))), F.lit(0)).alias("words")).collect()
+        for r in stops:
+            runs[r["number"]].append((r["first"], _SLOTS if r["low"] is None else r["low"], r["room"]))
+        stops = [(r["number"], r["low"], r["high"], r["room"] - r["words"]) for r in stops if r["low"] is not None]
+        if not stops:
+            break
+        parts = _small(spark.createDataFrame(stops, "number long, low long, high long, room long"), len(stops))
+        filled = (after.join(parts, "number").where("slot between low and high and size <= room").select("number", "key", "size", "start", "room")
+                  .groupBy("number").applyInPandas(_fill, "number long, key long, size long").checkpoint())
+        single = single.union(filled)
+        used = {r["number"]: r["words"] for r in filled.groupBy("number").agg(F.sum("size").alias("words")).collect()}
+        left = [(number, high + 1, room - used.get(number, 0)) for number, _, high, room in stops if room > used.get(number, 0)]
+    runs = spark.createDataFrame([(r["number"], r["cut"], runs[r["number"]]) for r in cuts], "number long, cut long, runs array<struct<first:long,last:long,room:long>>")
+    return _small(runs, len(cuts)), single.select("key", F.lit(1).alias("fills"))
+
+
+def _small(by_source: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(by_source) if rows <= 50_000 else by_source
 
 
 def _shards(quotas: np.ndarray, shards: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +170,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         quotas[k] = passes * blocks + -(-rest // block_words)
         plan.append((r["source"], k, r["size"], float(target), passes, rest, blocks))
     plan = spark.createDataFrame(plan, "source string, number long, source_size long, target double, passes int, rest long, blocks long")
-    plan = F.broadcast(plan) if len(totals) <= 50_000 else plan
+    plan = _small(plan, len(totals))
 
     # Words before each document in its source's random order: up to its slot, then inside the slot.
     slots = units.groupBy("source", "slot").agg(F.sum("size").alias("words"))
@@ -138,16 +178,18 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     inside = F.sum("size").over(Window.partitionBy("source", "slot").orderBy("order", "key").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     placed = (units.withColumn("inside", inside).join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("slot") == F.col("at"))).drop("of", "at")
               .withColumn("start", F.col("before") + F.col("inside")).join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-              .select("key", "number", "order", "size", "rows", "start", "source_size", "target", "passes", "rest", "blocks").checkpoint())
-    after = placed.where("size > 0 and rest > 0 and start + size > rest").withColumn("place", F.row_number().over(Window.partitionBy("number").orderBy("start", "key"))).where(F.col("place") <= _FILLERS)
-    filled = after.select("number", "key", "size", "start", "rest").groupBy("number").applyInPandas(_fill, "key long").withColumn("fills", F.lit(1))
-    partly = F.when((F.col("size") > 0) & (F.col("start") + F.col("size") <= F.col("rest")), 1).otherwise(F.coalesce("fills", F.lit(0)))
-    copies = placed.join(filled, "key", "left").withColumn("copies", F.when(F.col("size") > 0, F.col("passes") + partly).otherwise(0))
+              .select("key", "number", "order", "slot", "size", "rows", "start", "source_size", "target", "passes", "rest", "blocks").checkpoint())
+    runs, single = _fillers(placed)
+    before_cut = F.col("start") + F.col("size") <= F.col("rest")
+    in_run = F.exists("runs", lambda r: (F.col("slot") >= r["first"]) & (F.col("slot") < r["last"]) & (F.col("size") <= r["room"]))
+    partly = F.when(before_cut | in_run, 1).otherwise(F.coalesce("fills", F.lit(0)))
+    copies = placed.join(runs, "number", "left").join(single, "key", "left").withColumn("copies", F.when(F.col("size") > 0, F.col("passes") + partly).otherwise(0))
 
     shards = max(1, -(-int(quotas.sum()) // shard_blocks))
     blocks = (spark.range(shards).mapInArrow(partial(_shards, quotas, shards, seed), "shard long, number long, first long, n long")
               .select("shard", "number", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)).alias("block")))
-    within = F.when(F.col("copy") < F.col("passes"), F.col("start")).otherwise(F.least("start", F.col("rest") - 1))
+    # Documents from after the cut are spread over the words that they fill.
+    within = F.when((F.col("copy") < F.col("passes")) | before_cut, F.col("start")).otherwise(F.col("cut") + F.pmod(F.xxhash64("order"), F.col("rest") - F.col("cut")))
     places = (copies.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
               .withColumn("block", F.col("copy") * F.col("blocks") + F.floor(within / block_words)).join(blocks, ["number", "block"])
               .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("shard", F.xxhash64("order", "copy").alias("order")))).alias("places")))

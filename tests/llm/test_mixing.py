@@ -47,5 +47,16 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert len(copies) == sum(len(r.places) for r in got) and len({r.shard for r in copies}) > 5
 
 
+def test_many_short_documents_fill_the_place_of_a_long_one(spark):
+    rows = [(i, "w " * 10, "a") for i in range(4000)] + [(i, "w " * 60_000, "a") for i in range(4000, 4005)] + [(i, "w " * 10_000, "b") for i in range(5000, 5040)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mix_sources(docs, weights=(30, 710), block_words=1000, shard_blocks=10).where("source = 'a'").select("target", "taken", "size", "places").collect()
+    assert got[0].target == pytest.approx(30_000) and sum(r.taken for r in got) == 30_000
+    shards = Counter()
+    for r in got:
+        shards.update({p.shard: r["size"] for p in r.places})
+    assert max(shards.values()) < 8000
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
