@@ -50,3 +50,16 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert [r.accepted for r in got if r.doc_id == 2004] == [False]
     nothing = identify_language(docs, train_languages(docs.limit(0)))
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
+
+
+def test_models_in_parts_keep_every_n_gram(spark):
+    rng = random.Random(3)
+    rows = [(k, _text(rng, lang), lang) for k, lang in enumerate(list(SYLLABLES) * 60)] + [(900, None, "aa"), (901, "12", None), (902, "the", None), (902, "the", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    whole, parts = train_languages(docs), train_languages(docs, cells=150)
+    assert len(whole.parts) == 1 and len(parts.parts) > 3
+    assert set().union(*(p.value.grams[3].tolist() for p in parts.parts)) == set(whole.parts[0].value.grams[3].tolist())
+    one, many = ({(r.doc_id, r.text): r for r in identify_language(docs, m).collect()} for m in (whole, parts))
+    assert one.keys() == many.keys() and identify_language(docs, parts).count() == len(rows)
+    for k, r in one.items():
+        assert (r.lang_pred, r.accepted) == (many[k].lang_pred, many[k].accepted) and abs(r.score - many[k].score) < 1e-3
