@@ -29,7 +29,8 @@ ALNUM[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80,
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _CODES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_CODES[0x41:0x5B] = _CODES[0x61:0x7B]  # A-Z count as a-z
+_FOLDED = _CODES.copy()
+_FOLDED[0x41:0x5B] = _CODES[0x61:0x7B]  # A-Z count as a-z
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -108,11 +109,11 @@ def words(part: Slice, table: np.ndarray) -> Words:
     return Words(starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, part.offsets))
 
 
-def word_hashes(part: Slice, found: Words) -> np.ndarray:
-    """A 64-bit hash of each word; equal but for the case of A-Z means equal hashes."""
+def word_hashes(part: Slice, found: Words, fold_case: bool = True) -> np.ndarray:
+    """A 64-bit hash of each word; with ``fold_case``, words that differ only in the case of A-Z get the same."""
     power, inverse = _tables(len(part.data) + 1)
     sums = np.zeros(len(part.data) + 1, np.uint64)
-    np.cumsum(_CODES[part.data] * power[:len(part.data)], out=sums[1:])
+    np.cumsum((_FOLDED if fold_case else _CODES)[part.data] * power[:len(part.data)], out=sums[1:])
     return mix((sums[found.ends] - sums[found.starts]) * inverse[found.starts])
 
 
@@ -123,3 +124,22 @@ def runs(hashes: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         out = out * _BASE + hashes[k:k + count]
     return mix(out + np.uint64(width))
+
+
+class WindowHashes:
+    """Hashes of any stretch of a growing sequence of word hashes, in constant time each."""
+
+    def __init__(self):
+        self.sums = np.zeros(1, np.uint64)
+
+    def __len__(self) -> int:
+        return len(self.sums) - 1
+
+    def append(self, hashes: np.ndarray) -> None:
+        power, _ = _tables(len(self) + len(hashes))
+        self.sums = np.concatenate([self.sums, self.sums[-1] + np.cumsum(hashes * power[len(self):len(self) + len(hashes)])])
+
+    def of(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """The hash of the ``width`` words from each start on."""
+        _, inverse = _tables(len(self))
+        return (self.sums[starts + width] - self.sums[starts]) * inverse[starts]
