@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,13 @@ from pairfold.llm.ngram_join import near_duplicates
 from pairfold.llm.pseudonyms import pseudonymize
 from pairfold.llm.quality import held_out, score_quality, train_quality
 from pairfold.llm.token_counts import count_tokens
+from pairfold.llm.vector_codes import quantize
 from pairfold.llm.warc import read_archives, write_archives
 from pairfold.session import run_dir
 
+SMALL = 50_000
+"""Rows of a few numbers that are sent to every task at most."""
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -83,3 +89,16 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents with personal numbers, dates and addresses replaced by pseudonyms."""
     return pseudonymize(_table(spark, root, "documents"), carry=["doc_id", "text"])
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A short code for every embedding, with what it loses for the vector and for all of its label."""
+    coded, codebooks = quantize(_table(spark, root, "embeddings"), carry=["vec_id", "label"])
+    folder = run_dir(spark, "coded_vectors")
+    coded.write.parquet(folder)
+    coded = spark.read.parquet(folder)
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of").checkpoint()
+    by_label = F.broadcast(by_label) if by_label.count() <= SMALL else by_label
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
