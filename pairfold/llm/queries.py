@@ -16,6 +16,8 @@ from pairfold.llm.ngram_join import near_duplicates
 from pairfold.llm.pseudonyms import pseudonymize
 from pairfold.llm.quality import held_out, score_quality, train_quality
 from pairfold.llm.token_counts import count_tokens
+from pairfold.llm.toxicity import held_out as kept_from_toxicity
+from pairfold.llm.toxicity import score_toxicity, train_toxicity
 from pairfold.llm.vector_codes import quantize
 from pairfold.llm.warc import read_archives, write_archives
 from pairfold.session import run_dir
@@ -102,3 +104,10 @@ def vector_codes(spark: SparkSession, root: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
     return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
             .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity score of every document, and how many of its sentences are to blame."""
+    docs = _table(spark, root, "documents")
+    scored = score_toxicity(docs.select("doc_id", "text"), train_toxicity(docs, _table(spark, root, "labels")), carry=["doc_id"])
+    return scored.select("doc_id", kept_from_toxicity("doc_id").alias("held_out"), "score", "predicted", F.size("sentences").cast("long").alias("n_toxic_sentences"))
