@@ -72,8 +72,22 @@ def luhn(digits: str) -> bool:
     return sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(doubled)) % 10 == 0
 
 
+# First and last four digits that card numbers begin with, by issuer: Mastercard, Diners Club, JCB, American Express,
+# Diners Club, Visa, Maestro and Mastercard, Discover, UnionPay, Discover.
+_ISSUERS = [(2221, 2720), (3000, 3059), (3400, 3499), (3528, 3589), (3600, 3799), (3800, 3999), (4000, 4999), (5000, 5899), (6011, 6011), (6200, 6299), (6440, 6599)]
+
+# Characters of a bank account number in each country that has them.
+_ACCOUNT_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "BY": 28, "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22,
+    "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28,
+    "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "MC": 27, "MD": 24,
+    "ME": 22, "MK": 19, "MR": 27, "MT": 31, "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "SA": 24, "SC": 31,
+    "SE": 24, "SI": 19, "SK": 24, "SM": 27, "ST": 25, "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+}
+
+
 def _card(digits: str) -> bool:
-    return 13 <= len(digits) <= 19 and digits[0] in "23456" and luhn(digits)
+    return 13 <= len(digits) <= 19 and any(a <= int(digits[:4]) <= b for a, b in _ISSUERS) and luhn(digits)
 
 
 def _account(text: str) -> bool:
@@ -92,33 +106,46 @@ def _social(digits: str) -> bool:
 
 _EMAIL = re.compile(r"(?<![\w.%+-])([A-Za-z0-9][A-Za-z0-9._%+-]*)@((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})")
 _KINDS = {
-    "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "year_first": r"\d{4}[-/.]\d{1,2}[-/.]\d{1,2}(?![\w-])",
-    "year_last": r"\d{1,2}[-/.]\d{1,2}[-/.]\d{4}(?![\w-])",
-    "address": r"\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "social": r"\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"\d(?:[ -]?\d){12,18}(?!\w)",
-    "phone": r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5})(?![\w-])",
+    "account": [r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,28}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)"],
+    "year_first": [r"\d{4}[-/.]\d{1,2}[-/.]\d{1,2}(?![\w-])"],
+    "year_last": [r"\d{1,2}[-/.]\d{1,2}[-/.]\d{4}(?![\w-])"],
+    "address": [r"\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"],
+    "social": [r"\d{3}-\d{2}-\d{4}(?![\w-])"],
+    # As issuers print them: unbroken, or in groups with one sign between all.
+    "card": [r"\d{13,19}(?!\w)"] + [form.replace("_", sign) for sign in " -" for form in (
+        r"\d{4}_\d{4}_\d{4}_\d{4}(?!\w)", r"\d{4}_\d{6}_\d{4,5}(?!\w)", r"\d{4}_\d{4}_\d{4}_\d{4}_\d{3}(?!\w)")],
+    "phone": [r"(?:\+?1[ .-]?)?\(\d{3}\) ?\d{3}[ .-]?\d{4}(?![\w-])", r"(?:\+?1[ -])?\d{3}[ -]\d{3}-\d{4}(?![\w-])", r"(?:\+?1[ .])?\d{3}\.\d{3}\.\d{4}(?![\w-])",
+              r"(?:\+?1 )?\d{3} \d{3} \d{4}(?![\w-])", r"\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?![\w-])"],
 }
-_NUMBER = re.compile(r"(?<![\w.])(?:" + "|".join(f"(?P<{kind}>{form})" for kind, form in _KINDS.items()) + ")")
-_FORMS = {kind: re.compile(form) for kind, form in _KINDS.items()}
+"""How each kind of value is written, the likelier form first."""
+_NUMBER = re.compile(r"(?<![\w.])(?:" + "|".join(f"(?P<{kind}>{'|'.join(forms)})" for kind, forms in _KINDS.items()) + ")")
+_FORMS = {kind: [re.compile(form) for form in forms] for kind, forms in _KINDS.items()}
 
 
-def _readings(match: re.Match) -> Iterator[tuple[str, str]]:
-    """Kind and text of every value that may begin where ``match`` does.
+def _account_part(text: str) -> str:
+    """As much of ``text`` as an account number of its country has; nothing if that isn't a whole number of groups."""
+    length = _ACCOUNT_LENGTHS.get(text[:2], 0)
+    end = length + (length - 1) // 4 if " " in text else length
+    return text[:end] if end == len(text) or text[end:end + 1] == " " else ""
 
-    Digits or capitals after a value can look like its last groups, so each kind's
-    longest text is followed by those that end at an earlier group.
-    """
-    yield match.lastgroup, match[0]
-    text, start = match.string, match.start()
+
+def _in_row(text: str, start: int, end: int) -> bool:
+    """Whether two or more numbers stand right before or after a value in groups, as in a table."""
+    return bool(re.search(r"[ -]", text[start:end]) and (re.search(r"\d[ -]\d+[ -]$", text[max(0, start - 20):start]) or re.match(r"[ -]\d+[ -]\d", text[end:end + 20])))
+
+
+def _readings(match: re.Match) -> Iterator[tuple[str, str]]:
+    """Kind and text of every value that may begin where ``match`` does."""
     for kind in list(_KINDS)[list(_KINDS).index(match.lastgroup):]:
-        if longest := _FORMS[kind].match(text, start):
-            if kind != match.lastgroup:
-                yield kind, longest[0]
-            for border in reversed([m.start() for m in re.finditer("[ -]", longest[0])]):
-                if _FORMS[kind].fullmatch(text, start, start + border):
-                    yield kind, longest[0][:border]
+        for form in _FORMS[kind]:
+            if found := form.match(match.string, match.start()):
+                value = _account_part(found[0]) if kind == "account" else found[0]
+                if not value or kind in ("card", "phone") and found[0][0] != "+" and _in_row(match.string, *found.span()):
+                    continue
+                yield kind, value
+                if kind == "phone":
+                    # More digits after a number can look like its last groups.
+                    yield from ((kind, value[:m.start()]) for m in reversed(list(re.finditer("[ -]", value))) if form.fullmatch(match.string, match.start(), match.start() + m.start()))
 
 
 class Pseudonyms:

@@ -1,6 +1,7 @@
 """Pseudonyms keep format, checks and links. All numbers and addresses are made up for the test."""
 
 import datetime
+import random
 import re
 
 from pairfold.llm.pseudonyms import Pseudonyms, feistel, luhn, pseudonymize
@@ -45,6 +46,18 @@ def test_other_text_stays():
         assert _replace(text) == (text, 0)
 
 
+def test_rows_of_ordinary_numbers_stay():
+    rng = random.Random(1)
+    for low, high, sign in [(10, 99, " "), (0, 9, " "), (1000, 9999, " "), (1900, 2099, " "), (100, 99999, "  "), (1, 31, "-"), (1, 9999, ", "), (1, 9999, " "), (10000, 99999, " ")]:
+        for _ in range(500):
+            text = sign.join(str(rng.randint(low, high)) for _ in range(40))
+            assert _replace(text) == (text, 0)
+    for _ in range(2000):
+        years = " ".join(str(rng.randint(1900, 2099)) for _ in range(rng.randint(1, 10)))
+        decimals = " ".join(f"{rng.uniform(0, 500):.{rng.randint(1, 7)}f}" for _ in range(10))
+        assert _replace(years) == (years, 0) and _replace(decimals) == (decimals, 0)
+
+
 def test_equal_values_stay_linked(spark):
     rows = [(1, "card 4111111111111111 and 4111 1111 1111 1111", 5), (2, "4111-1111-1111-1111 again", 5), (3, None, 5), (4, "", None), (None, "x " * 50000 + "2001-01-01", 1), (4, "", None)]
     got = pseudonymize(spark.createDataFrame(rows, "doc_id long, text string, n_replaced int"), KEY).collect()
