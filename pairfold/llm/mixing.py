@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairfold.llm.textarrays import NOT_SPACE, slices, words
@@ -29,7 +29,8 @@ REPEATS = 3
 BLOCK_WORDS = 20_000
 SHARD_BLOCKS = 64
 SEED = 42
-_SLOTS = 4096
+_SLOT_ROWS = 5000
+_LEAST_SLOTS = 4096
 _ONE_BY_ONE = 1000
 
 
@@ -85,12 +86,13 @@ def _fill(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.loc[fits, ["number", "key", "size"]]
 
 
-def _fillers(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _fillers(placed: DataFrame, n_slots: int) -> tuple[DataFrame, DataFrame]:
     """The documents after the cut that fill what is left of each source's target.
 
     In random order, every document is taken that still fits. Each round takes
     whole slots until the room runs out within one, goes through that slot and
     perhaps the next ones document by document, and leaves a smaller room to the next round.
+    When nothing fits any more, the smallest document left is taken if it ends nearer to the target.
     The first table has each source's cut and the slots [first, last) of which all
     documents of up to ``room`` words are taken, the second the keys of the others.
     """
@@ -100,7 +102,9 @@ def _fillers(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
     runs, single = {r["number"]: [] for r in cuts}, spark.createDataFrame([], "number long, key long, size long")
     left = [(r["number"], 0, r["room"]) for r in cuts if r["room"]]
     in_order = Window.partitionBy("number").orderBy("slot")
+    still = {}
     while left:
+        still |= {number: room for number, _, room in left}
         rooms = spark.createDataFrame(left, "number long, first long, room long")
         slots = (after.join(_small(rooms, len(left)), "number").where("slot >= first and size <= room").groupBy("number", "first", "room", "slot").agg(F.sum("size").alias("words"), F.count("*").alias("n"))
                  .withColumn("words", F.sum("words").over(in_order)).withColumn("over", F.col("words") > F.col("room")).withColumn("rows", F.sum(F.when(F.col("over"), F.col("n"))).over(in_order)))
@@ -108,7 +112,8 @@ def _fillers(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.min(F.when(F.col("over"), F.col("slot"))).alias("low"), F.max(F.when(F.col("over") & ((F.col("rows") == F.col("n")) | (F.col("rows") <= _ONE_BY_ONE)), F.col("slot"))).alias("high"),
             F.coalesce(F.max(F.when(~F.col("over"), F.col("words"))), F.lit(0)).alias("words")).collect()
         for r in stops:
-            runs[r["number"]].append((r["first"], _SLOTS if r["low"] is None else r["low"], r["room"]))
+            runs[r["number"]].append((r["first"], n_slots if r["low"] is None else r["low"], r["room"]))
+            still[r["number"]] = r["room"] - r["words"]
         stops = [(r["number"], r["low"], r["high"], r["room"] - r["words"]) for r in stops if r["low"] is not None]
         if not stops:
             break
@@ -117,9 +122,21 @@ def _fillers(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
                   .groupBy("number").applyInPandas(_fill, "number long, key long, size long").checkpoint())
         single = single.union(filled)
         used = {r["number"]: r["words"] for r in filled.groupBy("number").agg(F.sum("size").alias("words")).collect()}
-        left = [(number, high + 1, room - used.get(number, 0)) for number, _, high, room in stops if room > used.get(number, 0)]
+        still |= {number: room - used.get(number, 0) for number, _, _, room in stops}
+        left = [(number, high + 1, still[number]) for number, _, high, _ in stops if still[number]]
     runs = spark.createDataFrame([(r["number"], r["cut"], runs[r["number"]]) for r in cuts], "number long, cut long, runs array<struct<first:long,last:long,room:long>>")
-    return _small(runs, len(cuts)), single.select("key", F.lit(1).alias("fills"))
+    runs = _small(runs, len(cuts))
+    rooms = [(number, room) for number, room in still.items() if room]
+    if rooms:
+        open_ = _small(spark.createDataFrame(rooms, "number long, room long"), len(rooms))
+        others = after.join(open_, "number").where("size < 2 * room").join(runs, "number").where(~_in_run()).join(single.select("key"), "key", "left_anti")
+        single = single.union(others.groupBy("number").agg(F.min(F.struct("size", "start", "key")).alias("least")).select("number", "least.key", "least.size"))
+    return runs, single.select("key", F.lit(1).alias("fills"))
+
+
+def _in_run() -> Column:
+    """Whether a document is one of those that ``runs`` takes."""
+    return F.exists("runs", lambda r: (F.col("slot") >= r["first"]) & (F.col("slot") < r["last"]) & (F.col("size") <= r["room"]))
 
 
 def _small(by_source: DataFrame, rows: int) -> DataFrame:
@@ -157,9 +174,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     key = F.xxhash64(F.col(id_col).isNull(), F.col(id_col), source.isNull(), source, F.col(text_col))
     units = (docs.select(key.alias("key"), source.alias("source"), F.col(text_col).cast("string").alias("text")).mapInArrow(_sizes, "key long, source string, size long")
              .groupBy("key", "source").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-             .withColumn("order", F.xxhash64(F.lit(seed), "key")).withColumn("slot", F.pmod("order", F.lit(_SLOTS))).checkpoint())
+             .withColumn("order", F.xxhash64(F.lit(seed), "key")).checkpoint())
 
-    totals = sorted(units.groupBy("source").agg(F.sum("size").alias("size")).collect(), key=lambda r: (r.source is None, r.source or ""))
+    totals = sorted(units.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect(), key=lambda r: (r.source is None, r.source or ""))
+    n_slots = max(_LEAST_SLOTS, *(-(-r["n"] // _SLOT_ROWS) for r in totals), 0)
+    units = units.withColumn("slot", F.pmod("order", F.lit(n_slots)))
     sizes = [r["size"] for r in totals]
     targets = share_out(sizes, [weights[k % len(weights)] for k in range(len(totals))], sum(sizes), repeats)
     plan, quotas = [], np.zeros(len(totals), np.int64)
@@ -179,10 +198,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     placed = (units.withColumn("inside", inside).join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("slot") == F.col("at"))).drop("of", "at")
               .withColumn("start", F.col("before") + F.col("inside")).join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
               .select("key", "number", "order", "slot", "size", "rows", "start", "source_size", "target", "passes", "rest", "blocks").checkpoint())
-    runs, single = _fillers(placed)
+    runs, single = _fillers(placed, n_slots)
     before_cut = F.col("start") + F.col("size") <= F.col("rest")
-    in_run = F.exists("runs", lambda r: (F.col("slot") >= r["first"]) & (F.col("slot") < r["last"]) & (F.col("size") <= r["room"]))
-    partly = F.when(before_cut | in_run, 1).otherwise(F.coalesce("fills", F.lit(0)))
+    partly = F.when(before_cut | _in_run(), 1).otherwise(F.coalesce("fills", F.lit(0)))
     copies = placed.join(runs, "number", "left").join(single, "key", "left").withColumn("copies", F.when(F.col("size") > 0, F.col("passes") + partly).otherwise(0))
 
     shards = max(1, -(-int(quotas.sum()) // shard_blocks))

@@ -58,5 +58,12 @@ def test_many_short_documents_fill_the_place_of_a_long_one(spark):
     assert max(shards.values()) < 8000
 
 
+def test_long_documents_end_as_near_to_the_target_as_possible(spark):
+    for own, other, best in [([90_000], 10_000, 90_000), ([9_000] * 3, 30_000, 45_000)]:
+        rows = [(k, "w " * n, "a") for k, n in enumerate(own)] + [(100 + k, "w " * 100, "b") for k in range(other // 100)]
+        got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("source = 'a'").select("taken").collect()
+        assert sum(r.taken for r in got) == best
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
