@@ -10,24 +10,28 @@ out. This loses no occurrence.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pairfold.llm.fm_index import FMIndex
-from pairfold.llm.textarrays import ALNUM, slices, word_hashes, words
+from pairfold.llm.textarrays import ALNUM, mix, slices, word_hashes, words
+from pairfold.session import run_dir
 
 WINDOW = 13
 SHARE = 20
 """A document is contaminated when one word in so many, or more, is hit."""
-LARGEST_BENCHMARK = 256 << 20
+PART_BYTES = 8 << 20
+"""Bytes of benchmark texts that driver and tasks hold at a time; a larger benchmark is searched for in parts."""
 
-_FOUND = "n_words long, n_hit long, items array<string>, spans array<struct<first: int, after: int>>"
+_FOUND = "n_words long, n_hit long, items array<string>, spans array<struct<first: int, after: int, word: int, words: int>>"
+_SPANS = pa.list_(pa.struct([(c, pa.int32()) for c in ("first", "after", "word", "words")]))
 
 
 @dataclass
@@ -44,9 +48,12 @@ class Phrases:
 
     @classmethod
     def build(cls, items: list[str], texts: list[str], window: int) -> Phrases:
-        singles = [word_hashes(p, f)[f.bounds[k]:f.bounds[k + 1]] for p in slices(pa.array(texts, pa.string())) for f in [words(p, ALNUM)] for k in range(len(p))]
+        singles = []
+        for part in slices(pa.array(texts, pa.string())):
+            found = words(part, ALNUM)
+            singles += np.split(word_hashes(part, found), found.bounds[1:-1])
         vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *singles]))
-        rows, owners = [np.zeros((0, window), np.int64)], [np.zeros(0, np.int64)]
+        rows, owners, pairs = [np.zeros((0, window), np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for k, single in enumerate(singles):
             numbers = np.searchsorted(vocabulary, single) + 1
             if len(numbers) >= window:
@@ -56,9 +63,13 @@ class Phrases:
             else:
                 continue
             owners.append(np.full(len(rows[-1]), k))
-        symbols, inverse = np.unique(np.concatenate(rows), axis=0, return_inverse=True)
-        pairs = (symbols[:, :-1] * (len(vocabulary) + 1) + symbols[:, 1:])[symbols[:, :-1] > 0]
-        return cls(vocabulary, np.unique(pairs), symbols, (symbols > 0).sum(axis=1), items, np.unique(np.stack([inverse.ravel(), np.concatenate(owners)], axis=1), axis=0))
+            pairs.append(numbers[:-1] * (len(vocabulary) + 1) + numbers[1:])
+        symbols = np.concatenate(rows)
+        hashes = sum(mix(column.astype(np.uint64) + np.uint64(k << 40)) for k, column in enumerate(symbols.T))
+        _, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        symbols = symbols[first]
+        of_phrase = np.unique(inverse * max(1, len(items)) + np.concatenate(owners))
+        return cls(vocabulary, np.unique(np.concatenate(pairs)), symbols.astype(np.int32), (symbols > 0).sum(axis=1), items, np.stack(np.divmod(of_phrase, max(1, len(items))), axis=1))
 
 
 def _member(values: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -77,6 +88,8 @@ class _Stretch:
     docs: np.ndarray
     first: np.ndarray
     after: np.ndarray
+    word: np.ndarray
+    """Number of the word in its document."""
 
 
 def _stretches(part, found, phrases: Phrases, shortest: int) -> _Stretch:
@@ -95,16 +108,10 @@ def _stretches(part, found, phrases: Phrases, shortest: int) -> _Stretch:
     docs = np.searchsorted(found.bounds, at, "right") - 1 + part.first
     chars = np.append(0, np.cumsum((part.data & 0xC0) != 0x80))
     base = chars[part.offsets][docs - part.first]
-    columns = (numbers[at], docs, chars[found.starts[at]] - base, chars[found.ends[at]] - base)
+    columns = (numbers[at], docs, chars[found.starts[at]] - base, chars[found.ends[at]] - base, at - found.bounds[docs - part.first])
     return _Stretch(*(np.insert(x, new, 0) for x in columns))
 
 
-def _spans(docs: np.ndarray, first: np.ndarray, after: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Neighbouring hit words as one span each."""
-    begins = np.flatnonzero(~joined)
-    return docs[begins], first[begins], after[np.append(begins[1:], len(docs)) - 1] if len(docs) else after
-
-
 def _search(phrases: Phrases, batch: pa.RecordBatch) -> list[pa.Array]:
     n = batch.num_rows
     n_words, n_hit = np.zeros(n, np.int64), np.zeros(n, np.int64)
@@ -117,7 +124,7 @@ def _search(phrases: Phrases, batch: pa.RecordBatch) -> list[pa.Array]:
         parts.append(_stretches(part, found, phrases, shortest))
     text = np.concatenate([p.symbols for p in parts]) if parts else np.zeros(0, np.int64)
     if len(text):
-        docs, first, after = (np.concatenate([getattr(p, c) for p in parts]) for c in ("docs", "first", "after"))
+        docs, first, after, word = (np.concatenate([getattr(p, c) for p in parts]) for c in ("docs", "first", "after", "word"))
         index = FMIndex(text)
         low, high = index.search(phrases.symbols, phrases.lengths)
         counts = np.maximum(high - low, 0)
@@ -128,9 +135,11 @@ def _search(phrases: Phrases, batch: pa.RecordBatch) -> list[pa.Array]:
         np.add.at(cover, at + phrases.lengths[of], -1)
         hit = np.flatnonzero(np.cumsum(cover)[:-1] > 0)
         n_hit += np.bincount(docs[hit], minlength=n)
-        next_to = np.append(False, (np.diff(hit) == 1) & (docs[hit[1:]] == docs[hit[:-1]]))[:len(hit)]
-        for d, a, e in zip(*(x.tolist() for x in _spans(docs[hit], first[hit], after[hit], next_to)), strict=True):
-            spans[d].append({"first": a, "after": e})
+        begins = np.flatnonzero(np.append(True, (np.diff(word[hit]) != 1) | (np.diff(docs[hit]) != 0))[:len(hit)])
+        lengths = np.diff(np.append(begins, len(hit)))
+        rows = (docs[hit[begins]], first[hit[begins]], after[hit[begins + lengths - 1]], word[hit[begins]], lengths)
+        for d, *span in zip(*(x.tolist() for x in rows), strict=True):
+            spans[d].append(dict(zip(("first", "after", "word", "words"), span, strict=True)))
         seen = np.unique(np.stack([docs[at], of], axis=1), axis=0)
         begin = np.searchsorted(phrases.of_phrase[:, 0], np.arange(len(counts) + 1))
         each = (begin[1:] - begin[:-1])[seen[:, 1]]
@@ -138,11 +147,68 @@ def _search(phrases: Phrases, batch: pa.RecordBatch) -> list[pa.Array]:
         for d, k in np.unique(np.stack([np.repeat(seen[:, 0], each), phrases.of_phrase[rows, 1]], axis=1), axis=0).tolist():
             items[d].append(phrases.items[k])
     return [pa.array(n_words), pa.array(n_hit), pa.array([sorted(set(x)) for x in items], pa.list_(pa.string())),
-            pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("after", pa.int32())])))]
+            pa.array(spans, _SPANS)]
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What all parts of a benchmark found in each document, with spans that touch as one."""
+    for batch in batches:
+        rows = []
+        for found in batch.column(1).to_pylist():
+            spans = []
+            for span in sorted((s for part in found for s in part["spans"]), key=lambda s: s["word"]):
+                if spans and span["word"] <= spans[-1]["word"] + spans[-1]["words"]:
+                    last = spans[-1]
+                    last["words"] = max(last["words"], span["word"] + span["words"] - last["word"])
+                    last["after"] = max(last["after"], span["after"])
+                else:
+                    spans.append(span)
+            rows.append((sum(s["words"] for s in spans), sorted({i for part in found for i in part["items"]}), spans))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.string())), pa.array([r[2] for r in rows], _SPANS)], ["number", "n_hit", "items", "spans"])
+
+
+def _parts(wanted: DataFrame, part_bytes: int) -> Iterator[list[Row]]:
+    """The items in order, as many at a time as ``part_bytes`` hold, or a single larger one."""
+    part, size = [], 0
+    for row in wanted.orderBy("item", "text").toLocalIterator():
+        if part and size + len(row.text) > part_bytes:
+            yield part
+            part, size = [], 0
+        part.append(row)
+        size += len(row.text)
+    yield part
+
+
+def _find(packed: DataFrame, items: list[Row], window: int) -> DataFrame:
+    """The first column of ``packed`` with what some benchmark items have in common with the text in the second."""
+    phrases = packed.sparkSession.sparkContext.broadcast(Phrases.build([r.item for r in items], [r.text for r in items], window))
+    columns = [packed.columns[0], "n_words", "n_hit", "items", "spans"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), *_search(phrases.value, batch)], columns)
+
+    return packed.mapInArrow(search, StructType([packed.schema[0], *StructType.fromDDL(_FOUND)]))
+
+
+def _find_in_parts(packed: DataFrame, parts: Iterable[list[Row]], window: int) -> DataFrame:
+    """Like _find, with one pass over the texts for each part, whose finds are written before the next one begins."""
+    spark = packed.sparkSession
+    folder = run_dir(spark, "passages")
+    packed.withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
+    numbered = spark.read.parquet(f"{folder}/texts")
+    for k, items in enumerate(parts):
+        found = _find(numbered.select("number", "text"), items, window)
+        (found if k == 0 else found.where("n_hit > 0")).write.parquet(f"{folder}/found/part={k}")
+    found = spark.read.parquet(f"{folder}/found")
+    together = found.where("n_hit > 0").groupBy("number").agg(F.collect_list(F.struct("items", "spans")).alias("found"))
+    together = together.mapInArrow(_joined, "number long, " + _FOUND.removeprefix("n_words long, "))
+    return (numbered.select("number", "row").join(found.where("part = 0").select("number", "n_words"), "number").join(together, "number", "left")
+            .select("row", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), *[F.coalesce(c, F.array().cast(together.schema[c].dataType)).alias(c) for c in ("items", "spans")]))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
-                  window: int = WINDOW, carry: list[str] | None = None) -> DataFrame:
+                  window: int = WINDOW, carry: list[str] | None = None, part_bytes: int = PART_BYTES) -> DataFrame:
     """The columns ``carry`` of ``docs`` (all by default), then n_words, n_hit, items, spans, contaminated.
 
     Words are runs of ASCII letters and digits and of all non-ASCII characters,
@@ -154,24 +220,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     Null and empty texts have no words and are clean. Null and wordless
     benchmark texts have no phrases; items that share an id count as one, and
     items without an id as the item ''. Repeated rows of ``docs`` are judged one by
-    one. Result columns replace columns of the same name. The benchmark goes to
-    every task, so it may hold at most LARGEST_BENCHMARK bytes; a larger one is
-    refused and has to be searched for in parts.
+    one. Result columns replace columns of the same name. A benchmark of more than
+    ``part_bytes`` is searched for in parts, with one pass over the texts for each.
     """
     wanted = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), F.col(item_text_col).cast("string").alias("text")).where("text is not null")
-    size = wanted.agg(F.coalesce(F.sum(F.octet_length("text") + 64), F.lit(0))).first()[0]
-    if size > LARGEST_BENCHMARK:
-        raise ValueError(f"the benchmark has {size} bytes, more than the {LARGEST_BENCHMARK} that tasks can hold; search for it in parts")
-    rows = wanted.orderBy("item", "text").collect()
-    phrases = docs.sparkSession.sparkContext.broadcast(Phrases.build([r.item for r in rows], [r.text for r in rows], window))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), *_search(phrases.value, batch)], ["row", "n_words", "n_hit", "items", "spans"])
-
     made = ["n_words", "n_hit", "items", "spans", "contaminated"]
     kept = [c for c in (carry if carry is not None else docs.columns) if c not in made]
     packed = docs.select(F.struct(*([F.col(c) for c in kept] or [F.lit(True).alias("_")])).alias("row"), F.col(text_col).cast("string").alias("text"))
-    schema = StructType([packed.schema["row"], *StructType.fromDDL(_FOUND)])
-    found = packed.mapInArrow(search, schema)
-    return found.select(*[F.col("row").getField(c).alias(c) for c in kept], *made[:-1], ((F.col("n_hit") > 0) & (SHARE * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+    parts = _parts(wanted, part_bytes)
+    first, second = next(parts), next(parts, None)
+    found = _find(packed, first, window) if second is None else _find_in_parts(packed, chain([first, second], parts), window)
+    spans = F.transform("spans", lambda s: F.struct(s["first"].alias("first"), s["after"].alias("after"))).alias("spans")
+    return found.select(*[F.col("row").getField(c).alias(c) for c in kept], "n_words", "n_hit", "items", spans,
+                        ((F.col("n_hit") > 0) & (SHARE * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))

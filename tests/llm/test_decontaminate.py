@@ -62,6 +62,15 @@ def test_documents_equal_plain_scan(spark):
         assert sorted(((r.doc_id, r.text, r.n_words, r.n_hit, r["items"], r.contaminated) for r in got), key=str) == sorted(want, key=str)
         for r in got:
             assert sum(len(_words(r.text[s.first:s.after])) for s in r.spans) == r.n_hit
+        table = spark.createDataFrame(docs, "doc_id long, text string")
+        assert sorted(map(str, find_passages(table, spark.createDataFrame(some, "item_id int, text string"), part_bytes=150).collect())) == sorted(map(str, got))
+
+
+def test_long_text(spark):
+    text = "so it goes " * 400_000 + "Solo item, " + "on and on " * 400_000
+    items = spark.createDataFrame([("a", "solo item")], "item_id string, text string")
+    got = find_passages(spark.createDataFrame([(text,)], "text string"), items).first()
+    assert (got.n_words, got.n_hit, [tuple(s) for s in got.spans]) == (2_400_002, 2, [(4_400_000, 4_400_009)])
 
 
 def test_empty_tables_and_clashing_names(spark):
