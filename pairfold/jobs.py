@@ -123,6 +123,15 @@ def drug_cold_split(spark, root):
         "dataset", "drug_smiles", "target_sequence", "entity", "fold")
 
 
+def target_cluster_split(spark, root):
+    """Hold out whole clusters of near-identical targets, and store the pairs by dataset and fold."""
+    from pairfold.plans import clusters as C
+    pairs = standardized_pairs(spark, root)
+    targets = materialize(spark, C.target_cluster_split(pairs), "target_clusters")
+    C.write_cluster_folds(pairs, targets, run_dir(spark, "target_cluster_split"))
+    return targets
+
+
 def drug_target_cold_split(spark, root):
     return S.drug_target_cold_split(standardized_pairs(spark, root), ST.group_keys(_cmap(spark, root))).select(
         "dataset", "drug_smiles", "target_sequence", "drug_entity", "drug_fold", "target_fold", "fold")
