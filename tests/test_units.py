@@ -135,14 +135,15 @@ def test_concordance_laws(spark):
     assert counts["ties"] == (5, 3, 2, 0)
 
 
-def test_concordance_many_buckets_matches_brute_force(spark):
+@pytest.mark.parametrize(("target_cells", "buckets"), [(50, 128), (300, 4), (20, 3)])
+def test_concordance_in_slices_matches_brute_force(spark, target_cells, buckets):
     rng = np.random.default_rng(3)
     y = np.round(rng.normal(size=3000), 1)
     y[:1200] = 10.0
     p = np.round(y + rng.normal(size=3000), 1)
     p[::7] = 0.0
     df = spark.createDataFrame([("g", float(a), float(b)) for a, b in zip(y, p)], "g string, y double, prediction double")
-    r = concordance.pair_counts(df, ["g"], target_cells=50).first()
+    r = concordance.pair_counts(df, ["g"], target_cells=target_cells, buckets=buckets).first()
     dy, dp = y[:, None] - y[None, :], p[:, None] - p[None, :]
     comparable = int((dy > 0).sum())
     assert r["comparable"] == comparable
@@ -156,6 +157,8 @@ def test_approx_concordance_within_bound(spark, sf001):
     exact = {tuple(r[:3]): r["ci"] for r in concordance.concordance_index(sr, key).collect()}
     approx = {tuple(r[:3]): r["approx_ci"] for r in concordance.approx_concordance_index(sr, key, exact_below=0).collect()}
     assert max(abs(exact[k] - approx[k]) for k in exact) <= 0.005
+    again = concordance.approx_concordance_index(sr.repartition(7).orderBy("prediction"), key, exact_below=0).collect()
+    assert {tuple(r[:3]): r["approx_ci"] for r in again} == approx
 
 
 def test_pearson_degenerate_cases(spark):
