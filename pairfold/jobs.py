@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pairfold.operators import leakage
 from pairfold.plans import splits as S
 from pairfold.plans import standardize as ST
-from pairfold.session import run_dir
+from pairfold.session import path_exists, run_dir
 from pairfold.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -424,7 +424,9 @@ _EXPERIMENTS: dict = {}
 def experiment_run(spark, root, models=("xgboost", "random_forest"), cell=None):
     """Fit ``models`` on all splits, or on one (dataset, strategy); later queries of the session reuse a run that has them."""
     from pairfold.plans import experiments as E
-    runs = _EXPERIMENTS.setdefault((spark.sparkContext.applicationId, root), {})
+    # Tables that are written again get new files, and so a new run.
+    files = tuple(sorted(_raw(spark, root).inputFiles() + _cmap(spark, root).inputFiles()))
+    runs = _EXPERIMENTS.setdefault((spark.sparkContext.applicationId, files), {})
     for (fitted, on), er in runs.items():
         if set(models) <= set(fitted) and on in (None, cell):
             return er
@@ -521,12 +523,17 @@ def standardize_stream(spark, root, folder=None):
 
 
 def fold_assignment_stream(spark, root, folder=None):
-    """Look up the folds of arriving rows; a call with the ``folder`` of an earlier one goes on where that stopped."""
+    """Look up the folds of arriving rows; a call with the ``folder`` of an earlier one goes on where that stopped.
+
+    The folds are stored with the stream, so they stay as they were when it began.
+    """
     from pairfold.streaming import fold_stream as FS
     from pairfold.streaming.common import raw_stream
     groups = ST.group_keys(_cmap(spark, root))
-    folds = materialize(spark, FS.entity_folds(_splits_with_groups(spark, root)), "entity_folds")
     base = folder or run_dir(spark, "fold_assignment_stream")
+    if not path_exists(spark, f"{base}/entity_folds/_SUCCESS"):
+        FS.entity_folds(_splits_with_groups(spark, root)).write.mode("overwrite").parquet(f"{base}/entity_folds")
+    folds = spark.read.parquet(f"{base}/entity_folds")
     raw = raw_stream(spark, root, _raw(spark, root).schema, "affinity_raw.parquet")
     FS.start(spark, raw, _cmap(spark, root), groups, folds, base).awaitTermination()
     return spark.read.parquet(f"{base}/output").select(*FS.OUTPUT_COLUMNS)

@@ -16,7 +16,8 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairfold.operators.seeded import DEFAULT_SEED, FOLDS, apply_folds, plan_folds
@@ -126,32 +127,47 @@ def extend_splits(stored: DataFrame, pairs: DataFrame, groups: DataFrame, seed:
         "dataset", "strategy", "drug_smiles", "target_sequence", "affinity_label", "fold", "is_new")
 
 
+def _fold_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of every fold below ``path``; only file metadata is read."""
+    return spark.read.schema("dataset string, strategy string, fold string").parquet(path).groupBy("dataset", "strategy", "fold").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def write_splits(splits: DataFrame, path: str) -> None:
-    """One folder per dataset / strategy / fold, so readers prune by partition.
+    """One folder per dataset / strategy / fold, so readers prune by partition, then the manifest of all folds.
 
     Rows are shuffled by fold and a hash of the pair, so a fold's rows are
     written by as many tasks as there are shuffle partitions (a train fold
     holds 80% of a dataset and must not land in one task), and each folder
-    gets at most that many files.
+    gets at most that many files. The manifest has the rows of every fold, 0 for an
+    empty one, and is written last: splits without one are not finished.
     """
     spark = splits.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     salt = F.pmod(F.xxhash64("drug_smiles", "target_sequence"), F.lit(n))
     (splits.repartition(n, "dataset", "strategy", "fold", salt)
      .write.mode("overwrite").partitionBy("dataset", "strategy", "fold").parquet(path))
+    rows = _fold_rows(spark, path)
+    folds = rows.select("dataset", "strategy", F.explode(F.array(*map(F.lit, FOLDS))).alias("fold")).distinct()
+    counted = folds.join(rows, ["dataset", "strategy", "fold"], "left").select("dataset", "strategy", "fold", F.coalesce("rows", F.lit(0)).alias("rows"))
+    counted.coalesce(1).write.parquet(f"{path}/_folds")
 
 
-def read_split(spark, path: str, dataset: str | None = None, strategy: str | None = None) -> DataFrame:
-    """Read written folds (pruned to one dataset / strategy when given); every fold must exist."""
-    df = spark.read.schema(SPLIT_SCHEMA).parquet(path)
-    if dataset is not None:
-        df = df.where(F.col("dataset") == dataset)
-    if strategy is not None:
-        df = df.where(F.col("strategy") == strategy)
-    if dataset is None or strategy is None:
-        return df
-    present = {r["fold"] for r in df.select("fold").distinct().collect()}
-    missing = [f for f in FOLDS if f not in present]
-    if missing:
-        raise FileNotFoundError(f"split {dataset}/{strategy} lacks folds: {', '.join(missing)}")
-    return df
+def read_split(spark: SparkSession, path: str, dataset: str | None = None, strategy: str | None = None) -> DataFrame:
+    """Read written folds, pruned to one dataset / strategy when given.
+
+    Every fold must have the rows that the manifest names, so a lost fold or file is
+    an error and an empty fold is not.
+    """
+    wanted = F.lit(True)
+    for column, value in (("dataset", dataset), ("strategy", strategy)):
+        wanted &= F.lit(True) if value is None else F.col(column) == value
+    try:
+        manifest = spark.read.parquet(f"{path}/_folds").where(wanted).collect()
+    except AnalysisException as error:
+        raise FileNotFoundError(f"no finished splits in {path}") from error
+    if not manifest and (dataset or strategy):
+        raise FileNotFoundError(f"no split {dataset}/{strategy} in {path}")
+    present = {r[:3]: r["rows"] for r in _fold_rows(spark, path).where(wanted).collect()}
+    if lost := [f"{'/'.join(r[:3])} ({present.get(r[:3], 0)} of {r['rows']} rows)" for r in sorted(manifest) if present.get(r[:3], 0) != r["rows"]]:
+        raise FileNotFoundError(f"stored folds are incomplete: {', '.join(lost)}")
+    return spark.read.schema(SPLIT_SCHEMA).parquet(path).where(wanted)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairfold import jobs
 from pairfold.operators import concordance
-from pairfold.plans import fold_reports, report, splits
+from pairfold.plans import experiments, fold_reports, report, splits
 from pairfold.sources import landing
 
 LINES = "file_name string, line_no long, line string"
@@ -25,6 +25,8 @@ def test_second_ingestion_replaces_the_first(spark, tmp_path):
     assert landing.ingest(_lines(spark, True), registry, str(tmp_path)) == ["2024"]
     assert {r["dataset"] for r in landing.read_ingested(spark, str(tmp_path)).collect()} == {"007"}
     assert landing.read_ingested(spark, str(tmp_path), "quarantine").count() == 1
+    folders = {str(f.relative_to(tmp_path)).split("/", 1)[1] for f in tmp_path.glob("*/table=raw/*")}
+    assert folders == {"table=raw/dataset=007", "table=raw/dataset=2024"}
 
 
 def test_a_line_of_two_carriage_returns_is_accounted_for(spark):
@@ -51,6 +53,27 @@ def test_dataset_names_stay_text(spark, tmp_path):
         splits.read_split(spark, str(tmp_path / "s"), "absent", "random")
 
 
+def test_a_lost_fold_is_told_from_an_empty_one(spark, tmp_path):
+    pairs = spark.createDataFrame([("d", None, f"C{k}", None, f"M{k % 2}", 1.0) for k in range(12)], splits.SPLIT_SCHEMA.replace("strategy string, fold string, ", ""))
+    made = splits.generate_splits(pairs, spark.createDataFrame([], "canonical_smiles string, group_key string, has_scaffold boolean"))
+    path = tmp_path / "s"
+    splits.write_splits(made, str(path))
+    # Two targets make a train fold and a test fold.
+    assert {r["fold"] for r in splits.read_split(spark, str(path), "d", "target_cold").collect()} == {"train", "test"}
+    for fold in "train", "val", "test":
+        (path / f"dataset=d/strategy=random/fold={fold}").rename(tmp_path / fold)
+        with pytest.raises(FileNotFoundError, match=f"d/random/{fold}"):
+            splits.read_split(spark, str(path))
+        (tmp_path / fold).rename(path / f"dataset=d/strategy=random/fold={fold}")
+    (path / "_folds").rename(tmp_path / "manifest")
+    with pytest.raises(FileNotFoundError, match="no finished splits"):
+        splits.read_split(spark, str(path))
+
+
+def test_repeated_model_names_count_once():
+    assert experiments.ModelParams(models=("xgboost", "random_forest", "xgboost")).models == ("xgboost", "random_forest")
+
+
 def test_pair_counts_are_exact_beyond_double_precision(spark):
     rows = [("g", 1.0, 1.0, 200_000_001), ("g", 1.0, 2.0, 100_000_000), ("g", 2.0, 2.0, 100_000_003)]
     got = concordance.pair_stats(spark.createDataFrame(rows, "g string, y double, p double, c long"), ["g"]).first()
