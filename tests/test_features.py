@@ -6,7 +6,7 @@ import pytest
 
 from pairfold.functions.features import AMINO_ACIDS
 from pairfold.operators.leakage import random_leakage_note
-from pairfold.plans.analogues import nearest_train_compound
+from pairfold.plans.analogues import STEPS, nearest_train_compound
 from pairfold.plans.features import fingerprint, pair_features
 
 
@@ -47,16 +47,17 @@ def test_leakage_of_the_random_split(spark):
     assert [tuple(r) for r in random_leakage_note(made).collect()] == [("d", 1, 1, 3, pytest.approx(2 / 3))]
 
 
-@pytest.mark.parametrize("block", [2000, 7])
-def test_nearest_training_compounds(spark, block):
+@pytest.mark.parametrize("steps", [STEPS, (0.8, 0.05)])
+def test_nearest_training_compounds(spark, steps):
     rng = random.Random(3)
-    fold = {"".join(rng.choice("CCNO") for _ in range(rng.randrange(1, 9))): rng.choice(["train", "train", "val", "test"]) for _ in range(80)} | {"*": "test"}
+    fold = {"".join(rng.choice("CCNO") for _ in range(rng.randrange(1, 9))): rng.choice(["train", "train", "val", "test"]) for _ in range(80)} | {"*": "test", "FFSS": "val"}
     rows = [("d", "drug_cold", f, x) for x, f in fold.items()] * 2 + [("d", "random", "train", "S"), ("e", "drug_cold", "val", "C")]
-    got = nearest_train_compound(spark.createDataFrame(rows, "dataset string, strategy string, fold string, drug_smiles string"), block).collect()
+    got = nearest_train_compound(spark.createDataFrame(rows, "dataset string, strategy string, fold string, drug_smiles string"), steps).collect()
     runs = lambda x: {x[k:k + n] for n in (1, 2, 3) for k in range(len(x) - n + 1)} - {"*"}
     alike = lambda a, b: len(runs(a) & runs(b)) / max(len(runs(a) | runs(b)), 1)
     assert sorted(r["drug_smiles"] for r in got if r["dataset"] == "d") == sorted(x for x, f in fold.items() if f != "train")
     assert [tuple(r) for r in got if r["dataset"] == "e"] == [("e", "C", "val", None, None)]
     for r in (r for r in got if r["dataset"] == "d"):
         assert fold[r["drug_smiles"]] == r["fold"] and fold[r["nearest"]] == "train"
-        assert r["similarity"] == pytest.approx(alike(r["drug_smiles"], r["nearest"])) == max(alike(r["drug_smiles"], x) for x, f in fold.items() if f == "train")
+        assert r["similarity"] == pytest.approx(alike(r["drug_smiles"], r["nearest"]))
+        assert r["similarity"] >= max(alike(r["drug_smiles"], x) for x, f in fold.items() if f == "train") - 0.05
