@@ -21,8 +21,12 @@ from pairfold.session import run_dir
 
 BLANKS = " \t\n\x0b\x0c\r"
 LEAST = 10
-BATCHES = 3
 FANOUT = 2
+BATCH_LINES = 200_000_000
+"""Lines of a batch at most, as far as documents can be told apart by id."""
+LEAST_BATCHES = FANOUT + 2
+COMMON = 1000
+"""Lines that make up more than one in so many of all lines are joined apart."""
 
 
 class LineRuns:
@@ -81,7 +85,20 @@ def _lines(docs: DataFrame, least: int) -> DataFrame:
             .select("doc_id", "version", "position", F.xxhash64("key").alias("hash1"), F.xxhash64(F.lit(1), "key").alias("hash2")))
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = LEAST, batches: int = BATCHES) -> DataFrame:
+def _repeats(lines: DataFrame, owners: DataFrame, total: int) -> DataFrame:
+    """The lines that another document owns.
+
+    A line found in very many documents would meet its owner in one task. There can be
+    no more than COMMON such lines, so their owners are sent to all tasks instead.
+    """
+    key = ["hash1", "hash2"]
+    common = lines.groupBy(*key).count().where(F.col("count") * COMMON > total).select(*key).checkpoint()
+    apart = lines.join(F.broadcast(owners.join(F.broadcast(common), key)), key)
+    rest = lines.join(F.broadcast(common), key, "left_anti").join(owners, key)
+    return apart.union(rest.select(apart.columns)).where("owner <> doc_id")
+
+
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = LEAST, batch_lines: int = BATCH_LINES) -> DataFrame:
     """``docs`` with repeated lines removed from the text, and the columns n_lines, n_dropped.
 
     Lines are compared without blanks at both ends and with A-Z lower-cased.
@@ -97,14 +114,18 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     split = docs.select(F.struct(*docs.columns).dropFields(text_col).alias("rest") if len(docs.columns) > 1 else F.lit(None).alias("rest"),
                         F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), F.split(text, "\n", -1).alias("lines"))
     lines = _lines(split, least).checkpoint()
+    total = lines.count()
+    batches = max(LEAST_BATCHES, -(-total // batch_lines))
     borders = sorted(set(lines.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01)))
     runs = LineRuns(spark)
-    for low, high in zip([None, *borders], [*borders, None], strict=True):
-        batch = lines if low is None else lines.where(F.col("doc_id") > low)
-        runs.add(batch if high is None else batch.where(F.col("doc_id") <= high))
-    dropped = (lines.join(runs.owners(), ["hash1", "hash2"]).where("owner <> doc_id")
-               .groupBy("doc_id", "version").agg(F.collect_set("position").alias("dropped")).checkpoint())
-    runs.close()
+    try:
+        for low, high in zip([None, *borders], [*borders, None], strict=True):
+            batch = lines if low is None else lines.where(F.col("doc_id") > low)
+            runs.add(batch if high is None else batch.where(F.col("doc_id") <= high))
+        dropped = (_repeats(lines, runs.owners(), total)
+                   .groupBy("doc_id", "version").agg(F.collect_set("position").alias("dropped")).checkpoint())
+    finally:
+        runs.close()
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped"), lambda k: F.get("lines", k))
     cleaned = split.join(dropped, ["doc_id", "version"], "left").select(
         "rest", F.array_join(F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(kept), "\n").alias("text"),

@@ -73,8 +73,8 @@ def luhn(digits: str) -> bool:
 
 
 # First and last four digits that card numbers begin with, by issuer: Mastercard, Diners Club, JCB, American Express,
-# Diners Club, Visa, Maestro and Mastercard, Discover, UnionPay, Discover.
-_ISSUERS = [(2221, 2720), (3000, 3059), (3400, 3499), (3528, 3589), (3600, 3799), (3800, 3999), (4000, 4999), (5000, 5899), (6011, 6011), (6200, 6299), (6440, 6599)]
+# Diners Club, Visa, Maestro and Mastercard, then Maestro, Discover and UnionPay.
+_ISSUERS = [(2221, 2720), (3000, 3059), (3400, 3499), (3528, 3589), (3600, 3799), (3800, 3999), (4000, 4999), (5000, 5899), (6000, 6999)]
 
 # Characters of a bank account number in each country that has them.
 _ACCOUNT_LENGTHS = {

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from pairfold.llm.vector_codes import quantize
 from pairfold.llm.warc import read_archives, write_archives
 from pairfold.session import run_dir
 
+log = logging.getLogger(__name__)
+
 SMALL = 50_000
 """Rows of a few numbers that are sent to every task at most."""
 
@@ -36,12 +39,16 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Write all pages to web archives and report every record as it reads back."""
+    """Write all pages to web archives and report every record as it reads back; damaged bytes are logged."""
     folder = run_dir(spark, "archives")
-    write_archives(_table(spark, root, "pages"), folder)
+    write_archives(_table(spark, root, "pages"), f"{folder}/warc")
+    read_archives(spark, f"{folder}/warc", payloads=False).drop("payload").write.parquet(f"{folder}/records")
+    records = spark.read.parquet(f"{folder}/records")
+    for gap in records.where("problem is not null").toLocalIterator():
+        log.warning("%s: bytes %d to %d can't be read: %s", gap["archive"], gap["first"], gap["after"], gap["problem"])
     page = lambda column: F.regexp_extract(column, r"^urn:page:(\d+)$", 1)
     number = lambda column: F.when(page(column) != "", page(column).cast("long"))
-    return (read_archives(spark, folder, payloads=False).where("problem is null")
+    return (records.where("problem is null")
             .select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")))
 
 

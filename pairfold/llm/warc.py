@@ -12,6 +12,7 @@ and reports the bytes in between as a gap.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -50,8 +51,18 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines.decode("utf-8", "replace").split("\r\n"))}
 
 
-def parse_record(data: bytes, at: int) -> tuple[dict | None, int, str]:
-    """The record that begins at ``at``, where it ends, and what is wrong with it."""
+def _sha1(told: str) -> str | None:
+    """The SHA-1 that a header names in hexadecimal or, as most archives do, in base32."""
+    kind, _, code = told.partition(":")
+    try:
+        value = {40: bytes.fromhex, 32: lambda x: base64.b32decode(x.upper())}[len(code)](code)
+    except (KeyError, ValueError):
+        return None
+    return value.hex() if kind.strip().lower() in ("sha1", "sha-1") else None
+
+
+def parse_record(data: bytes, at: int, checked: bool = False) -> tuple[dict | None, int, str]:
+    """The record that begins at ``at``, where it ends, and what is wrong with it; with ``checked``, a missing digest is wrong too."""
     version = _VERSION.match(data, at)
     end = data.find(b"\r\n\r\n", at)
     if not version or end < 0:
@@ -63,7 +74,8 @@ def parse_record(data: bytes, at: int) -> tuple[dict | None, int, str]:
     after = end + 4 + int(head["content-length"])
     if len(block) < int(head["content-length"]) or data[after:after + 4] != b"\r\n\r\n":
         return None, at, "wrong length"
-    if (digest := head.get("warc-block-digest", "")).startswith("sha1:") and len(digest) == 45 and hashlib.sha1(block).hexdigest() != digest[5:].lower():
+    told = _sha1(head.get("warc-block-digest", ""))
+    if told and hashlib.sha1(block).hexdigest() != told or checked and not told:
         return None, at, "wrong digest"
     payload, length = block, len(block)
     if "application/http" in head.get("content-type", ""):
@@ -72,44 +84,48 @@ def parse_record(data: bytes, at: int) -> tuple[dict | None, int, str]:
     if revisit := head.get("warc-type") == "revisit":
         told = _headers(http).get("content-length", "") if "application/http" in head.get("content-type", "") else ""
         payload, length = None, int(told) if told.isdigit() else None
-    digest = head.get("warc-payload-digest", "").removeprefix("sha1:").lower() or (None if revisit else hashlib.sha1(payload).hexdigest())
+    digest = _sha1(head.get("warc-payload-digest", "")) or (None if revisit else hashlib.sha1(payload).hexdigest())
+    if not told and not revisit and hashlib.sha1(payload).hexdigest() != digest:
+        return None, at, "wrong digest"
     bare = lambda name: head[name].strip("<>") if name in head else None
     return {"record_id": bare("warc-record-id"), "record_type": head.get("warc-type"), "url": head.get("warc-target-uri"), "refers_to": bare("warc-refers-to"),
             "payload_digest": digest, "payload_bytes": length, "payload": payload}, after + 4, ""
 
 
-def _member(data: bytes, at: int) -> tuple[bytes | None, int]:
-    """The content of the gzip member at ``at`` and where it ends."""
+def _member(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """What can be read of the gzip member at ``at``, where it ends, and what is wrong with it."""
     reader = zlib.decompressobj(31)
     out, step = [], 1 << 16
     try:
         for k in range(at, len(data), step):
             out.append(reader.decompress(data[k:k + step]))
             if reader.eof:
-                return b"".join(out), min(k + step, len(data)) - len(reader.unused_data)
+                return b"".join(out), min(k + step, len(data)) - len(reader.unused_data), ""
     except zlib.error:
-        pass
-    return None, at
+        return b"".join(out), at, "damaged member"
+    return b"".join(out), at, "member cut off"
+
 
+def salvage(data: bytes, checked: bool = False) -> Iterator[tuple[int, int, str | None, dict]]:
+    """First byte, end, problem and fields of each record and each gap of an archive.
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict]]:
-    """First byte, end, problem and fields of each record and each gap of an archive."""
+    Records before the damage in a member are kept, from a damaged one only those whose digest is right.
+    The member's bytes are told as a gap all the same.
+    """
     at, gap, why = 0, -1, ""
     while at < len(data):
         found, after, problem = [], at, "neither a member nor a version line"
         if data.startswith(_MAGIC, at):
-            content, after = _member(data, at)
-            problem = "damaged member"
-            if content is not None:
-                found = list(salvage(content)) if content else []
-                problem = next((p for _, _, p, _ in found if p), "")
-                if found and all(p for _, _, p, _ in found):
-                    after = at  # nothing in it can be used
-                else:  # records beside a damaged one are kept, and the member is told as a gap once
-                    found = [(at, after, p, r) for _, _, p, r in found]
-                    problem = ""
+            content, after, problem = _member(data, at)
+            found = list(salvage(content, checked or problem == "damaged member")) if content else []
+            if problem:
+                yield from ((at, at, None, r) for _, _, p, r in found if not p)
+            elif found and all(p for _, _, p, _ in found):
+                after, problem = at, found[0][2]  # nothing in it can be used
+            else:  # records beside a damaged one are kept, and the member is told as a gap once
+                found = [(at, after, p, r) for _, _, p, r in found]
         elif _VERSION.match(data, at):
-            record, after, problem = parse_record(data, at)
+            record, after, problem = parse_record(data, at, checked)
             found = [(at, after, None, record)] if record else []
         if problem:
             if gap < 0:

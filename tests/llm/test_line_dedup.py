@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 
-from pairfold.llm.line_dedup import drop_repeated_lines
+from pairfold.llm.line_dedup import LineRuns, drop_repeated_lines
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -42,3 +42,18 @@ def test_other_columns_and_empty_table(spark):
     assert sorted(map(tuple, got.collect())) == [("u", 1, "the same line\nx", 7, 2, 0), ("v", 2, "", None, 1, 1)]
     assert drop_repeated_lines(docs.limit(0)).collect() == []
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_run")]
+
+
+def test_later_batches_meet_compacted_runs(spark):
+    runs, levels = LineRuns(spark), []
+    for k in range(8):
+        levels.append([len(level) for level in runs.levels])
+        runs.add(spark.createDataFrame([(10 * k + j, (k * j) % 7, 0) for j in range(1, 5)], "doc_id long, hash1 long, hash2 long"))
+    assert levels[4] == [1, 1] and levels[7][1] == 2
+    owners = {(r.hash1, r.owner) for r in runs.owners().collect()}
+    runs.close()
+    first = {}
+    for k in range(8):
+        for j in range(1, 5):
+            first.setdefault((k * j) % 7, 10 * k + j)
+    assert owners == set(first.items())

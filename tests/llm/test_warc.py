@@ -1,5 +1,6 @@
 """Archives: exact round trip, revisits, and recovery from deliberately corrupted bytes made for the test."""
 
+import base64
 import gzip
 import hashlib
 import os
@@ -46,3 +47,27 @@ def test_whole_file_member_with_a_damaged_record():
     records = [build_record(f"r{k}", None, b"x" * 50, "0" * 40, None) for k in range(3)]
     got = list(salvage(gzip.compress(records[0] + records[1][:-60] + records[2])))
     assert [r.get("record_id") for _, _, _, r in got] == ["r0", None, "r2"]
+
+
+def test_base32_digests_are_checked():
+    block = b"HTTP/1.1 200 OK\r\n\r\nhello"
+    code = base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
+    for kind, own in ("Block", block), ("Payload", b"hello"):
+        told = base64.b32encode(hashlib.sha1(own).digest()).decode()
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-{kind}-Digest: sha1:{told}\r\nContent-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n".encode()
+        record = head + block + b"\r\n\r\n"
+        (_, _, problem, got), = salvage(record)
+        assert problem is None and got["payload_digest"] == hashlib.sha1(b"hello").hexdigest() == base64.b32decode(code).hex()
+        (_, _, problem, got), = salvage(record.replace(b"hello", b"jello"))
+        assert problem == "wrong digest" and not got
+
+
+def test_archive_gzipped_as_a_whole_and_cut_off():
+    records = [build_record(f"r{k}", None, os.urandom(40_000), "0" * 40, None) for k in range(5)]
+    data = gzip.compress(b"".join(records))
+    got = list(salvage(data[:len(data) * 7 // 10]))
+    assert [r["record_id"] for _, _, _, r in got if r] == ["r0", "r1", "r2"]
+    assert [(a, e) for a, e, problem, _ in got if problem] == [(0, len(data) * 7 // 10)]
+    damaged = bytearray(data)
+    damaged[len(data) // 2] ^= 255
+    assert [r["record_id"] for _, _, _, r in salvage(bytes(damaged)) if r][:2] == ["r0", "r1"]
