@@ -15,6 +15,7 @@ LINES = "file_name string, line_no long, line string"
 
 def _lines(spark, bad):
     rows = [("007--1.tsv", 1, "drug\ttarget\ty"), ("007--1.tsv", 2, "C\tMK\t1\r"), ("2024--1.tsv", 1, "drug\ttarget\ty"), ("2024--1.tsv", 2, "C\tMK\t" + ("?" if bad else "2"))]
+    rows += [("007--1.tsv", 3, "C")] * bad
     return spark.createDataFrame(rows, LINES)
 
 
@@ -24,7 +25,7 @@ def test_second_ingestion_replaces_the_first(spark, tmp_path):
     assert {r["dataset"] for r in landing.read_ingested(spark, str(tmp_path)).collect()} == {"007", "2024"}
     assert landing.ingest(_lines(spark, True), registry, str(tmp_path)) == ["2024"]
     assert {r["dataset"] for r in landing.read_ingested(spark, str(tmp_path)).collect()} == {"007"}
-    assert landing.read_ingested(spark, str(tmp_path), "quarantine").count() == 1
+    assert landing.read_ingested(spark, str(tmp_path), "quarantine").count() == 2
     folders = {str(f.relative_to(tmp_path)).split("/", 1)[1] for f in tmp_path.glob("*/table=raw/*")}
     assert folders == {"table=raw/dataset=007", "table=raw/dataset=2024"}
 
