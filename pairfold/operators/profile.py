@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from pairfold.operators.dedupe import nan_to_null
+from pairfold.operators.long_texts import row_key
 
 
 def _missing(df: DataFrame, c: str):
@@ -30,7 +31,7 @@ def raw_shape(df: DataFrame, by: str = "dataset") -> DataFrame:
     """Rows, columns and distinct whole rows per ``by`` (nulls equal, NaN equal)."""
     ncols = len(df.columns)
     rows = df.groupBy(by).agg(F.count(F.lit(1)).alias("rows"))
-    distinct = df.distinct().groupBy(by).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    distinct = df.select(F.col(by).alias("_by"), *row_key(df)).distinct().groupBy(F.col("_by").alias(by)).agg(F.count(F.lit(1)).alias("distinct_rows"))
     return rows.join(distinct, by).select(by, "rows", F.lit(ncols).alias("columns"), "distinct_rows")
 
 
