@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairfold.operators.seeded import FOLDS
-from pairfold.plans.standardize import PAIR_KEY, standardize, with_group_key
+from pairfold.plans.standardize import PAIR_KEY, merged_pairs, with_group_key
 
 CAPS = {"kinase_kd": 10000.0, "binding_kd": 10000000.0}
 """Largest label that each dataset's assays can report."""
@@ -16,9 +16,11 @@ _KINDS = {"target_cold": "target", "drug_cold": "scaffold"}
 
 
 def _entities(splits: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs, fold and held-out entity of each cold strategy."""
-    cold = with_group_key(splits.where(F.col("strategy").isin(*_KINDS)), groups, out="entity")
-    return cold.withColumn("entity", F.when(F.col("strategy") == "target_cold", F.col("target_sequence")).otherwise(F.col("entity")))
+    """Fold and held-out entity of each pair under each cold strategy."""
+    cell = ["dataset", "strategy", "fold"]
+    targets = splits.where("strategy = 'target_cold'").select(*cell, F.col("target_sequence").alias("entity"))
+    drugs = splits.where("strategy = 'drug_cold'").select(*cell, "drug_smiles")
+    return targets.unionByName(with_group_key(drugs, groups, out="entity").select(*cell, "entity"))
 
 
 def hot_entity_share(splits: DataFrame, groups: DataFrame, k: int = 10) -> DataFrame:
@@ -61,8 +63,8 @@ def late_arrival_impact(raw: DataFrame, compound_map: DataFrame) -> DataFrame:
     late = F.coalesce(F.col("loaded_at") > F.col("measured_on") + F.expr(f"INTERVAL '{24 * LATE_DAYS}' HOUR"), F.lit(False))
     rows = raw.groupBy("dataset").agg(F.count("*").alias("raw_rows"), F.count_if(late).alias("late_rows"))
     label = F.when(~F.isnan("affinity_label"), F.col("affinity_label"))
-    every = standardize(raw, compound_map).select(*PAIR_KEY, label.alias("_all"))
-    timely = standardize(raw.where(~late), compound_map).select(*PAIR_KEY, label.alias("_timely"), F.lit(True).alias("_kept"))
+    every = merged_pairs(raw, compound_map).select(*PAIR_KEY, label.alias("_all"))
+    timely = merged_pairs(raw.where(~late), compound_map).select(*PAIR_KEY, label.alias("_timely"), F.lit(True).alias("_kept"))
     close = F.abs(F.col("_all") - F.col("_timely")) <= 1e-9 * F.greatest(F.abs("_all"), F.abs("_timely"))
     same = F.coalesce(close, F.col("_all").isNull() & F.col("_timely").isNull())
     pairs = every.join(timely, PAIR_KEY, "left").groupBy("dataset").agg(
