@@ -19,7 +19,7 @@ def _entities(splits: DataFrame, groups: DataFrame) -> DataFrame:
     """Fold and held-out entity of each pair under each cold strategy."""
     cell = ["dataset", "strategy", "fold"]
     targets = splits.where("strategy = 'target_cold'").select(*cell, F.col("target_sequence").alias("entity"))
-    drugs = splits.where("strategy = 'drug_cold'").select(*cell, "drug_smiles")
+    drugs = splits.where("strategy = 'drug_cold'")
     return targets.unionByName(with_group_key(drugs, groups, out="entity").select(*cell, "entity"))
 
 
